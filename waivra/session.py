@@ -12,11 +12,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+# Session setting naming the shared folder where jobs publish their tables.
+OUTPUT_DIR_SETTING = "waivra.output.dir"
 
-    Reads ``spark.checkpoint.dir`` from the session; raises when the cluster
-    names none, because lineage cuts and run folders must live on shared storage.
+
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder of this session, or None when unset.
+
+    Reads ``spark.checkpoint.dir`` from the session (and hands it to the
+    SparkContext when only the setting is present).
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -24,26 +28,43 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-        )
+        return None
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_root(spark: SparkSession) -> str:
+    """Shared folder for published tables, run folders and stream checkpoints.
+
+    ``waivra.output.dir`` when set, else a folder below the checkpoint folder,
+    else below the SQL warehouse, both of which a cluster keeps on shared storage.
+    """
+    configured = spark.conf.get(OUTPUT_DIR_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
+    ck = checkpoint_dir(spark)
+    if ck:
+        return f"{ck}/waivra"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/waivra"
+
+
 def new_work_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unused path below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unused path below the shared output folder."""
+    return f"{output_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once so that gates and the result read the same rows.
 
-    Gates and the returned result then read the same stored rows instead of
-    recomputing the valuation, and a lost executor costs a re-read, not a rerun.
+    With a checkpoint folder the rows are written there and the lineage is cut
+    (a lost executor costs a re-read, not a rerun); without one they are
+    persisted, and Spark recomputes lost blocks from the lineage.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    kept = df.persist()
+    kept.count()
+    return kept
 
 
 def hadoop_fs(spark: SparkSession, path: str):
