@@ -42,7 +42,7 @@ def test_strict_sex_and_dimension(spark):
 
 def test_term_rounding_half_even(spark):
     df = spark.createDataFrame([(0.0,), (2.5,), (3.5,), (0.2,), (None,), (-0.4,)], "r double")
-    got = [r[0] for r in df.select(A.remaining_term(F.col("r"))).collect()]
+    got = [r[0] for r in df.select(A.remaining_term("r")).collect()]
     assert got == [1, 2, 4, 1, None, 1]
 
 
@@ -50,8 +50,8 @@ def test_annuity_constant_q_closed_form(spark):
     """With constant q and r = (1-q)/(1+i): factor = (1 - r^n) / (1 - r)."""
     q, i = 0.02, 0.05
     df = spark.createDataFrame([(40.0, n) for n in (1, 5, 12, 30)], "x double, n int")
-    qmap = F.create_map(*[e for a in range(0, 120) for e in (F.lit(a), F.lit(q))])
-    got = [r[0] for r in df.select(A.annuity_factor(F.col("x"), F.col("n"), F.lit(i), qmap)).collect()]
+    df = df.withColumn("qmap", F.create_map(*[e for a in range(0, 120) for e in (F.lit(a), F.lit(q))]))
+    got = [r[0] for r in df.select(A.annuity_factor("x", "n", str(i), "qmap")).collect()]
     r = (1 - q) / (1 + i)
     for n, g in zip((1, 5, 12, 30), got):
         assert math.isclose(g, (1 - r ** n) / (1 - r), rel_tol=1e-12)
@@ -60,20 +60,20 @@ def test_annuity_constant_q_closed_form(spark):
 
 def test_annuity_half_age_rounds_to_even(spark):
     """Ages 40.5, 41.5, 42.5 look up 40, 42, 42."""
-    qmap = F.create_map(F.lit(40), F.lit(0.1), F.lit(41), F.lit(0.5), F.lit(42), F.lit(0.2))
-    df = spark.createDataFrame([(40.5, 4)], "x double, n int")
-    got = df.select(A.annuity_factor(F.col("x"), F.col("n"), F.lit(0.0), qmap)).first()[0]
+    df = spark.createDataFrame([(40.5, 4)], "x double, n int").withColumn(
+        "qmap", F.create_map(F.lit(40), F.lit(0.1), F.lit(41), F.lit(0.5), F.lit(42), F.lit(0.2)))
+    got = df.select(A.annuity_factor("x", "n", "0.0D", "qmap")).first()[0]
     assert math.isclose(got, 1 + 0.9 + 0.9 * 0.8 + 0.9 * 0.8 * 0.8, rel_tol=1e-12)
 
 
 def test_annuity_zero_term_and_fallback_q(spark):
-    qmap = F.create_map(F.lit(40), F.lit(None).cast("double"))
-    df = spark.createDataFrame([(40.0, 0), (40.0, 2), (90.0, 2)], "x double, n int")
-    got = [r[0] for r in df.select(A.annuity_factor(F.col("x"), F.col("n"), F.lit(0.0), qmap)).collect()]
+    df = spark.createDataFrame([(40.0, 0), (40.0, 2), (90.0, 2)], "x double, n int").withColumn(
+        "qmap", F.create_map(F.lit(40), F.lit(None).cast("double")))
+    got = [r[0] for r in df.select(A.annuity_factor("x", "n", "0.0D", "qmap")).collect()]
     assert got[0] == 0.0
     assert math.isclose(got[1], 1.99, rel_tol=1e-12)
     assert math.isclose(got[2], 1.99, rel_tol=1e-12)
-    strict = df.select(A.annuity_factor(F.col("x"), F.col("n"), F.lit(0.0), qmap, strict=True)).collect()
+    strict = df.select(A.annuity_factor("x", "n", "0.0D", "qmap", strict=True)).collect()
     assert strict[1][0] is None
-    bad = df.select(A.visits_bad_q(F.col("x"), F.col("n"), qmap)).collect()
+    bad = df.select(A.visits_bad_q("x", "n", "qmap")).collect()
     assert [r[0] for r in bad] == [False, True, False]

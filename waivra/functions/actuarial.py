@@ -1,15 +1,16 @@
 """Column expressions of the waiver valuation: premium, age, term, annuity.
 
-All of them are built-in Spark expressions, so they run inside the JVM and,
-except for the higher-order fold, inside whole-stage code generation.
+All are built-in Spark expressions written as SQL text (see ``sql``), so they
+run inside the JVM and, except for the higher-order folds, inside whole-stage
+code generation. Arguments are SQL text of columns or expressions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from .text import normalize_currency
+from .sql import expr
+from .text import normalize_currency_sql
 
 DAYS_PER_YEAR = 365.25
 # Death probability used when the mortality table has no usable entry.
@@ -18,114 +19,112 @@ DEFAULT_Q = 0.01
 DEFAULT_RATE = 0.05
 
 
-def payment_factor(mode: Column) -> Column:
+def payment_factor_sql(mode: str) -> str:
     """Payments per year by payment mode, matched exactly; anything else is 1."""
-    return (
-        F.when(mode == "A", F.lit(1))
-        .when(mode == "S", F.lit(2))
-        .when(mode == "Q", F.lit(4))
-        .when(mode == "M", F.lit(12))
-        .otherwise(F.lit(1))
-    )
+    return f"CASE {mode} WHEN 'A' THEN 1 WHEN 'S' THEN 2 WHEN 'Q' THEN 4 WHEN 'M' THEN 12 ELSE 1 END"
 
 
-def years_between(start: Column, end: Column) -> Column:
+def years_between_sql(start: str, end: str) -> str:
     """Whole days from ``start`` to ``end`` divided by 365.25."""
-    return F.datediff(end, start) / F.lit(DAYS_PER_YEAR)
+    return f"(datediff({end}, {start}) / {DAYS_PER_YEAR}D)"
 
 
-def remaining_term(years_remaining_raw: Column) -> Column:
+def remaining_term_sql(raw: str) -> str:
     """max(1, round half to even(raw)) as an integer; null stays null."""
-    return F.when(
-        years_remaining_raw.isNotNull(),
-        F.greatest(F.lit(1.0), F.rint(years_remaining_raw)).cast("int"),
-    )
+    return f"CASE WHEN {raw} IS NOT NULL THEN CAST(greatest(1.0D, rint({raw})) AS INT) END"
 
 
-def age_at_year(age: Column, k: Column) -> Column:
+def age_at_year_sql(age: str, k: str) -> str:
     """Whole age looked up in year ``k``: round half to even of age + k."""
-    return F.rint(age + k).cast("int")
+    return f"CAST(rint({age} + {k}) AS INT)"
 
 
-def lenient_q(qmap: Column, age: Column) -> Column:
+def lenient_q_sql(qmap: str, age: str) -> str:
     """q at a whole age; an absent age or a null q gives the default."""
-    return F.coalesce(F.try_element_at(qmap, age), F.lit(DEFAULT_Q))
+    return f"coalesce(try_element_at({qmap}, {age}), {DEFAULT_Q}D)"
 
 
-def strict_q(qmap: Column, age: Column) -> Column:
+def strict_q_sql(qmap: str, age: str) -> str:
     """q at a whole age; only an absent age gives the default (null stays null)."""
-    return F.when(F.map_contains_key(qmap, age), F.try_element_at(qmap, age)).otherwise(
-        F.lit(DEFAULT_Q)
-    )
+    return f"CASE WHEN map_contains_key({qmap}, {age}) THEN try_element_at({qmap}, {age}) ELSE {DEFAULT_Q}D END"
 
 
-def annuity_factor(age: Column, term: Column, rate: Column, qmap: Column, strict: bool = False) -> Column:
+def _years(term: str) -> str:
+    return f"sequence(0, {term} - 1)"
+
+
+def annuity_factor_sql(age: str, term: str, rate: str, qmap: str, strict: bool = False) -> str:
     """Temporary life annuity-due: sum over k < n of p_k / (1 + i)^k.
 
     p_0 = 1 and p_{k+1} = p_k * (1 - q(round half to even(x + k))). The fold
     runs over ``sequence(0, n - 1)`` with a (survival, total) accumulator and
     is 0 when the term is not positive.
     """
-    q_at = strict_q if strict else lenient_q
-    init = F.struct(F.lit(1.0).alias("p"), F.lit(0.0).alias("a"))
-
-    def step(acc: Column, k: Column) -> Column:
-        q = q_at(qmap, age_at_year(age, k))
-        return F.struct(
-            (acc["p"] * (F.lit(1.0) - q)).alias("p"),
-            (acc["a"] + acc["p"] / F.pow(F.lit(1.0) + rate, k)).alias("a"),
-        )
+    q = (strict_q_sql if strict else lenient_q_sql)(qmap, age_at_year_sql(age, "k_"))
+    step = (f"(acc_, k_) -> named_struct('p', acc_.p * (1.0D - {q}), "
+            f"'a', acc_.a + acc_.p / power(1.0D + {rate}, k_))")
+    fold = f"aggregate({_years(term)}, named_struct('p', 1.0D, 'a', 0.0D), {step}, acc_ -> acc_.a)"
+    return f"CASE WHEN {term} <= 0 THEN 0.0D ELSE {fold} END"
 
-    folded = F.aggregate(F.sequence(F.lit(0), term - 1), init, step, lambda acc: acc["a"])
-    return F.when(term <= 0, F.lit(0.0)).otherwise(folded)
 
-
-def visits_bad_q(age: Column, term: Column, qmap: Column) -> Column:
+def visits_bad_q_sql(age: str, term: str, qmap: str) -> str:
     """True when a visited age holds a null q or a q outside [0, 1]."""
+    a = age_at_year_sql(age, "k_")
+    q = f"try_element_at({qmap}, {a})"
+    return (f"CASE WHEN {term} >= 1 THEN exists({_years(term)}, k_ -> map_contains_key({qmap}, {a}) "
+            f"AND ({q} IS NULL OR {q} < 0 OR {q} > 1)) ELSE false END")
 
-    def bad(k: Column) -> Column:
-        a = age_at_year(age, k)
-        q = F.try_element_at(qmap, a)
-        return F.map_contains_key(qmap, a) & (q.isNull() | (q < 0) | (q > 1))
-
-    return F.when(term >= 1, F.exists(F.sequence(F.lit(0), term - 1), bad)).otherwise(F.lit(False))
 
-
-def q_fallback_years(age: Column, term: Column, qmap: Column) -> Column:
+def q_fallback_years_sql(age: str, term: str, qmap: str) -> str:
     """Visited policy-years whose age is absent from the table or has a null q."""
+    a = age_at_year_sql(age, "k_")
+    return (f"CASE WHEN {term} >= 1 THEN size(filter({_years(term)}, "
+            f"k_ -> try_element_at({qmap}, {a}) IS NULL)) ELSE 0 END")
 
-    def missing(k: Column) -> Column:
-        return F.try_element_at(qmap, age_at_year(age, k)).isNull()
 
-    return F.when(
-        term >= 1, F.size(F.filter(F.sequence(F.lit(0), term - 1), missing))
-    ).otherwise(F.lit(0))
+def raw_key_rate_sql(rates: str, currency: str) -> str:
+    """Rate of the last entry whose key equals ``currency`` exactly, else null."""
+    return f"try_element_at(filter({rates}, e_ -> e_.currency = {currency}), -1).rate"
 
 
-def raw_key_rate(rates: Column, currency: Column) -> Column:
-    """Rate of the last entry whose key equals ``currency`` exactly, else null."""
-    hits = F.filter(rates, lambda e: e["currency"] == currency)
-    return F.try_element_at(hits, F.lit(-1))["rate"]
+def raw_key_present_sql(rates: str, currency: str) -> str:
+    return f"exists({rates}, e_ -> coalesce(e_.currency = {currency}, false))"
 
 
-def raw_key_present(rates: Column, currency: Column) -> Column:
-    return F.exists(rates, lambda e: F.coalesce(e["currency"] == currency, F.lit(False)))
+def _normalized_match(normalized: str) -> str:
+    return f"e_.currency IS NOT NULL AND {normalize_currency_sql('e_.currency')} = {normalized}"
 
 
-def normalized_key_rate(rates: Column, normalized: Column) -> Column:
+def normalized_key_rate_sql(rates: str, normalized: str) -> str:
     """Rate under a normalized currency, keys normalized alike, last entry wins."""
-    hits = F.filter(
-        rates, lambda e: e["currency"].isNotNull() & (normalize_currency(e["currency"]) == normalized)
-    )
-    return F.try_element_at(hits, F.lit(-1))["rate"]
+    return f"try_element_at(filter({rates}, e_ -> {_normalized_match(normalized)}), -1).rate"
+
 
+def normalized_key_present_sql(rates: str, normalized: str) -> str:
+    return f"exists({rates}, e_ -> coalesce({_normalized_match(normalized)}, false))"
 
-def lenient_rate(rates: Column, currency: Column, default: Column | None = None) -> Column:
+
+def lenient_rate_sql(rates: str, currency: str, default: str = f"{DEFAULT_RATE}D") -> str:
     """Lenient rate: raw key lookup, falling back to the default rate."""
-    fallback = F.lit(DEFAULT_RATE) if default is None else default
-    return F.when(raw_key_present(rates, currency), raw_key_rate(rates, currency)).otherwise(fallback)
+    return (f"CASE WHEN {raw_key_present_sql(rates, currency)} THEN {raw_key_rate_sql(rates, currency)} "
+            f"ELSE {default} END")
+
+
+def payment_factor(mode: str) -> Column:
+    return expr(payment_factor_sql(mode))
+
+
+def annuity_factor(age: str, term: str, rate: str, qmap: str, strict: bool = False) -> Column:
+    return expr(annuity_factor_sql(age, term, rate, qmap, strict))
+
+
+def visits_bad_q(age: str, term: str, qmap: str) -> Column:
+    return expr(visits_bad_q_sql(age, term, qmap))
+
+
+def remaining_term(raw: str) -> Column:
+    return expr(remaining_term_sql(raw))
 
 
-def normalized_key_present(rates: Column, normalized: Column) -> Column:
-    return F.exists(rates, lambda e: F.coalesce(
-        e["currency"].isNotNull() & (normalize_currency(e["currency"]) == normalized), F.lit(False)))
+def raw_key_rate(rates: str, currency: str) -> Column:
+    return expr(raw_key_rate_sql(rates, currency))

@@ -1,13 +1,18 @@
-"""Text cleaning expressions shared by valuation, checks and reports."""
+"""Text cleaning expressions shared by valuation, checks and reports.
+
+Each ``*_sql`` function takes the SQL text of a column (a name or any
+expression) and returns SQL text; the plain-named functions return Columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
+
+from .sql import expr, in_list, lit
 
 # Leading or trailing white space of any kind (tabs, newlines, Unicode spaces),
 # as Python's str.strip removes it; Spark's trim removes only blanks.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 # Currency aliases: each spelling, after cleaning, maps to its ISO code.
 IDR_ALIASES = ("IDR", "RP", "RUPIAH", "R")
@@ -25,52 +30,64 @@ SEX_COLUMNS = ("Sex", "SEX", "Insured_Sex", "INSURED_SEX", "Gender", "GENDER")
 UNMAPPED = "UNMAPPED"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def strip_ws(c: Column | str) -> Column:
+def strip_ws_sql(c: str) -> str:
     """Remove leading and trailing white space, tabs and newlines included."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return f"regexp_replace({c}, {lit(EDGE_SPACE)}, '')"
 
 
-def clean_currency_text(c: Column | str) -> Column:
+def clean_currency_text_sql(c: str) -> str:
     """Strip, upper-case and drop inner blanks; null stays null."""
-    return F.replace(F.upper(strip_ws(c)), F.lit(" "), F.lit(""))
+    return f"replace(upper({strip_ws_sql(c)}), ' ', '')"
 
 
-def normalize_currency(c: Column | str) -> Column:
+def normalize_currency_sql(c: str) -> str:
     """Map a raw currency text to IDR or USD through its aliases.
 
     Null becomes the empty string; an unknown currency passes through cleaned.
     """
-    cleaned = clean_currency_text(c)
-    return (
-        F.when(_col(c).isNull(), F.lit(""))
-        .when(cleaned.isin(*IDR_ALIASES), F.lit("IDR"))
-        .when(cleaned.isin(*USD_ALIASES), F.lit("USD"))
-        .otherwise(cleaned)
-    )
+    cleaned = clean_currency_text_sql(c)
+    return (f"CASE WHEN {c} IS NULL THEN '' "
+            f"WHEN {cleaned} IN {in_list(IDR_ALIASES)} THEN 'IDR' "
+            f"WHEN {cleaned} IN {in_list(USD_ALIASES)} THEN 'USD' "
+            f"ELSE {cleaned} END")
 
 
-def strict_sex_table(c: Column | str) -> Column:
+def strict_sex_table_sql(c: str) -> str:
     """'male', 'female' or null (rejected) for a raw sex value."""
-    s = F.upper(strip_ws(c))
-    return (
-        F.when(s.isin(*MALE_SPELLINGS), F.lit("male"))
-        .when(s.isin(*FEMALE_SPELLINGS), F.lit("female"))
-    )
+    s = f"upper({strip_ws_sql(c)})"
+    return (f"CASE WHEN {s} IN {in_list(MALE_SPELLINGS)} THEN 'male' "
+            f"WHEN {s} IN {in_list(FEMALE_SPELLINGS)} THEN 'female' END")
 
 
-def lenient_sex_table(c: Column | str) -> Column:
+def lenient_sex_table_sql(c: str) -> str:
     """Lenient valuation reads the male table only for exactly 'M'."""
-    return F.when(_col(c) == "M", F.lit("male")).otherwise(F.lit("female"))
+    return f"CASE WHEN {c} = 'M' THEN 'male' ELSE 'female' END"
 
 
-def clean_dimension(c: Column | str) -> Column:
+def clean_dimension_sql(c: str) -> str:
     """Trim a product dimension; null or blank becomes UNMAPPED."""
-    t = strip_ws(c)
-    return F.when(t.isNull() | (t == ""), F.lit(UNMAPPED)).otherwise(t)
+    t = strip_ws_sql(c)
+    return f"CASE WHEN {t} IS NULL OR {t} = '' THEN {lit(UNMAPPED)} ELSE {t} END"
+
+
+def strip_ws(c: str) -> Column:
+    return expr(strip_ws_sql(c))
+
+
+def normalize_currency(c: str) -> Column:
+    return expr(normalize_currency_sql(c))
+
+
+def strict_sex_table(c: str) -> Column:
+    return expr(strict_sex_table_sql(c))
+
+
+def lenient_sex_table(c: str) -> Column:
+    return expr(lenient_sex_table_sql(c))
+
+
+def clean_dimension(c: str) -> Column:
+    return expr(clean_dimension_sql(c))
 
 
 def sex_column(columns: list[str]) -> str | None:

@@ -79,7 +79,7 @@ def policy_dimensions(aligned: DataFrame, keys: list[str]) -> DataFrame:
     """Cleaned dimensions per policy: trimmed, blank or null as UNMAPPED."""
     return aligned.select(
         *keys, "policy_number",
-        *[clean_dimension(F.col(f"dims.{d}")).alias(d) for d in DIMENSIONS],
+        *[clean_dimension(f"dims.{d}").alias(d) for d in DIMENSIONS],
         F.col("dims.source_scenario").alias("source_scenario"),
     )
 
@@ -105,7 +105,7 @@ def attribute_movement(aligned: DataFrame, keys: list[str]) -> DataFrame:
         "status", policy_status(F.col(f"has_{BRIDGE_STEPS[0]}"), F.col(f"has_{BRIDGE_STEPS[4]}")))
     impacts = with_status.select(
         *keys, "policy_number",
-        *[clean_dimension(F.col(f"dims.{d}")).alias(d) for d in DIMENSIONS],
+        *[clean_dimension(f"dims.{d}").alias(d) for d in DIMENSIONS],
         "status", *BRIDGE_STEPS,
         (r1 - r0).alias("interest_rate_impact"),
         (r2 - r1).alias("fx_rate_impact"),

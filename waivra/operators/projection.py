@@ -16,31 +16,23 @@ def annuity_projection(valued: DataFrame, carry: list[str] | None = None) -> Dat
     The per-row arrays are built by one fold, so no window is needed.
     """
     carry = carry or []
-    x = F.col("current_age_at_val")
-    n = F.col("remaining_waiver_years")
-    qmap = F.col("qmap")
-    years = F.when(n >= 1, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    qs = F.transform(years, lambda k: A.lenient_q(qmap, A.age_at_year(x, k)))
-    init = F.struct(F.lit(1.0).alias("p"), F.array().cast("array<double>").alias("ps"))
-    survival = F.aggregate(
-        qs, init,
-        lambda acc, q: F.struct((acc["p"] * (F.lit(1.0) - q)).alias("p"),
-                                F.concat(acc["ps"], F.array(acc["p"])).alias("ps")),
-        lambda acc: acc["ps"],
-    )
-    arrays = valued.select(
+    years = ("CASE WHEN remaining_waiver_years >= 1 THEN sequence(0, remaining_waiver_years - 1) "
+             "ELSE CAST(array() AS array<int>) END")
+    age = A.age_at_year_sql("current_age_at_val", "k_")
+    qs = f"transform({years}, k_ -> {A.lenient_q_sql('qmap', age)})"
+    survival = (f"aggregate({qs}, named_struct('p', 1.0D, 'ps', CAST(array() AS array<double>)), "
+                "(acc_, q_) -> named_struct('p', acc_.p * (1.0D - q_), 'ps', concat(acc_.ps, array(acc_.p))), "
+                "acc_ -> acc_.ps)")
+    arrays = valued.selectExpr(
         "policy_number", *carry, "interest_rate_used", "qmap", "current_age_at_val",
-        years.alias("years"), qs.alias("qs"), survival.alias("ps"))
+        f"{qs} AS qs", f"{survival} AS ps")
     exploded = arrays.select(
         "policy_number", *carry, "interest_rate_used", "qmap", "current_age_at_val",
         F.posexplode(F.arrays_zip(F.col("qs").alias("q"), F.col("ps").alias("survival"))).alias("year_index", "y"))
-    k = F.col("year_index")
-    age = A.age_at_year(x, k)
-    discount = F.lit(1.0) / F.pow(F.lit(1.0) + F.col("interest_rate_used"), k)
-    return exploded.select(
-        "policy_number", *carry, k.cast("int").alias("year_index"),
-        age.alias("age_used"), F.col("y.q").alias("q"),
-        F.try_element_at(qmap, age).isNull().alias("q_fallback"),
-        F.col("y.survival").alias("survival"), discount.alias("discount"),
-        (F.col("y.survival") * discount).alias("term_value"),
+    age_k = A.age_at_year_sql("current_age_at_val", "year_index")
+    discount = "1.0D / power(1.0D + interest_rate_used, year_index)"
+    return exploded.selectExpr(
+        "policy_number", *carry, "CAST(year_index AS INT) AS year_index",
+        f"{age_k} AS age_used", "y.q AS q", f"try_element_at(qmap, {age_k}) IS NULL AS q_fallback",
+        "y.survival AS survival", f"{discount} AS discount", f"y.survival * {discount} AS term_value",
     )

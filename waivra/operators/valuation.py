@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from ..errors import DataQualityError
 from ..functions import actuarial as A
+from ..functions.sql import in_list
 from ..functions.text import (
-    VALID_CURRENCIES, lenient_sex_table, normalize_currency, strip_ws, strict_sex_table,
+    VALID_CURRENCIES, lenient_sex_table_sql, normalize_currency_sql, strict_sex_table_sql, strip_ws_sql,
 )
 from ..sources.extracts import Extracts, month_filter
 from .model_points import duplicate_lookup_keys, model_points
@@ -78,31 +79,30 @@ class Valuation:
         return self.rows.join(self.passing(scenarios), self.keys, "left_semi")
 
 
-def assumption_problem_list(basis: Column, rates: Column, mode: str) -> Column:
-    """Configuration problems of a scenario, as an array of names.
+def assumption_problem_list_sql(basis: str, rates: str, mode: str) -> str:
+    """Configuration problems of a scenario, as SQL for an array of names.
 
     basis_lenient: basis lower-cased is not 'local' (fails both modes).
     Strict only: basis_strict (trimmed basis is not exactly 'Local'),
     rate_missing_idr / rate_missing_usd (no key normalizing to it, null keys
     skipped) and rate_invalid (a keyed entry with a null rate or one of -1 or less).
     """
-    basis = F.coalesce(basis, F.lit("Local"))
-    checks = [F.when(F.lower(basis) != "local", F.lit("basis_lenient"))]
+    b = f"coalesce({basis}, 'Local')"
+    checks = [f"CASE WHEN lower({b}) <> 'local' THEN 'basis_lenient' END"]
     if mode == STRICT:
-        keyed = F.filter(rates, lambda e: e["currency"].isNotNull())
-        keys = F.transform(keyed, lambda e: normalize_currency(e["currency"]))
+        keys = f"transform(filter({rates}, e_ -> e_.currency IS NOT NULL), e_ -> {normalize_currency_sql('e_.currency')})"
         checks += [
-            F.when(strip_ws(basis) != "Local", F.lit("basis_strict")),
-            F.when(~F.array_contains(keys, "IDR"), F.lit("rate_missing_idr")),
-            F.when(~F.array_contains(keys, "USD"), F.lit("rate_missing_usd")),
-            F.when(F.exists(keyed, lambda e: e["rate"].isNull() | (e["rate"] <= -1)),
-                   F.lit("rate_invalid")),
+            f"CASE WHEN {strip_ws_sql(b)} <> 'Local' THEN 'basis_strict' END",
+            f"CASE WHEN NOT array_contains({keys}, 'IDR') THEN 'rate_missing_idr' END",
+            f"CASE WHEN NOT array_contains({keys}, 'USD') THEN 'rate_missing_usd' END",
+            f"CASE WHEN exists({rates}, e_ -> e_.currency IS NOT NULL AND (e_.rate IS NULL OR e_.rate <= -1)) "
+            f"THEN 'rate_invalid' END",
         ]
-    return F.array_compact(F.array(*checks))
+    return f"array_compact(array({', '.join(checks)}))"
 
 
-def _sex_column(points: DataFrame) -> Column:
-    return F.col("Sex")
+def assumption_problem_list(basis: str, rates: str, mode: str) -> Column:
+    return F.expr(assumption_problem_list_sql(basis, rates, mode))
 
 
 def valued_points(ex: Extracts, scenarios: DataFrame, mode: str = LENIENT, months=None) -> DataFrame:
@@ -116,74 +116,64 @@ def valued_points(ex: Extracts, scenarios: DataFrame, mode: str = LENIENT, month
     maps = maps.withColumnRenamed("extract_month", "data_month")
     j = points.join(ex.small(scenarios), "data_month").join(ex.small(maps), "data_month", "left")
 
-    V = F.col("valuation_date")
-    start = F.col("Waived_Start_Date")
-    end = F.col("Waived_End_Date")
-    raw_term = A.years_between(V, end)
-    age = F.col("Insured_Age_at_entry") + A.years_between(start, V)
-    term = A.remaining_term(raw_term)
-    factor = A.payment_factor(F.col("Payment_Mode"))
-    norm = normalize_currency("Currency")
-    rates = F.col("interest_rate")
+    raw_term = A.years_between_sql("valuation_date", "Waived_End_Date")
+    since = A.years_between_sql("Waived_Start_Date", "valuation_date")
     if mode == STRICT:
-        sex_table = strict_sex_table(_sex_column(points))
-        rate = A.normalized_key_rate(rates, norm)
-        has_rate = A.normalized_key_present(rates, norm)
+        sex_table = strict_sex_table_sql("Sex")
+        rate = A.normalized_key_rate_sql("interest_rate", "normalized_currency")
+        has_rate = A.normalized_key_present_sql("interest_rate", "normalized_currency")
     else:
-        sex_table = lenient_sex_table("Sex")
-        rate = A.lenient_rate(rates, F.col("Currency"), F.col("default_rate"))
-        has_rate = A.raw_key_present(rates, F.col("Currency"))
-    qmap = F.when(sex_table == "male", F.col("male_q")).when(sex_table == "female", F.col("female_q"))
-
-    v = j.select(
+        sex_table = lenient_sex_table_sql("Sex")
+        rate = A.lenient_rate_sql("interest_rate", "Currency", "default_rate")
+        has_rate = A.raw_key_present_sql("interest_rate", "Currency")
+    stage1 = j.selectExpr(
         "*",
-        A.years_between(start, V).alias("years_since_start"),
-        age.alias("current_age_at_val"),
-        raw_term.alias("years_remaining_raw"),
-        term.alias("remaining_waiver_years"),
-        (raw_term.isNotNull() & (raw_term >= 0)).alias("kept"),
-        factor.alias("payment_factor"),
-        norm.alias("normalized_currency"),
-        rate.alias("interest_rate_used"),
-        has_rate.alias("rate_key_found"),
-        sex_table.alias("mortality_table_used"),
-        qmap.alias("qmap"),
+        f"{since} AS years_since_start",
+        f"Insured_Age_at_entry + {since} AS current_age_at_val",
+        f"{raw_term} AS years_remaining_raw",
+        f"{A.remaining_term_sql(raw_term)} AS remaining_waiver_years",
+        f"coalesce({raw_term} >= 0, false) AS kept",
+        f"{A.payment_factor_sql('Payment_Mode')} AS payment_factor",
+        f"{normalize_currency_sql('Currency')} AS normalized_currency",
+        f"{sex_table} AS mortality_table_used",
     )
-    x = F.col("current_age_at_val")
-    n = F.col("remaining_waiver_years")
-    q = F.col("qmap")
-    annual_basic = F.coalesce(F.col("ANN_REG_PREM_CCY"), F.lit(0.0)) * F.col("payment_factor")
-    annual_rider = F.coalesce(F.col("rider_premium"), F.lit(0.0)) * F.col("payment_factor")
-    fx = F.when(F.col("normalized_currency") == "USD", F.col("usd_to_idr_rate")).otherwise(F.lit(1.0))
+    valid = f"normalized_currency IN {in_list(VALID_CURRENCIES)}"
     problems = [
-        F.when(F.col("Insured_Age_at_entry").isNull(), F.lit("null_age")),
-        F.when(start.isNull(), F.lit("null_start")),
-        F.when(~F.col("normalized_currency").isin(*VALID_CURRENCIES), F.lit("bad_currency")),
+        "CASE WHEN Insured_Age_at_entry IS NULL THEN 'null_age' END",
+        "CASE WHEN Waived_Start_Date IS NULL THEN 'null_start' END",
+        f"CASE WHEN NOT {valid} THEN 'bad_currency' END",
     ]
     if mode == STRICT:
         problems += [
-            F.when(F.col("normalized_currency").isin(*VALID_CURRENCIES) & ~F.col("rate_key_found"),
-                   F.lit("no_rate")),
-            F.when(F.col("mortality_table_used").isNull(), F.lit("unknown_sex")),
-            F.when(x.isNotNull() & q.isNotNull() & A.visits_bad_q(x, n, q), F.lit("bad_q")),
+            f"CASE WHEN {valid} AND NOT rate_key_found THEN 'no_rate' END",
+            "CASE WHEN mortality_table_used IS NULL THEN 'unknown_sex' END",
+            "CASE WHEN current_age_at_val IS NOT NULL AND qmap IS NOT NULL AND "
+            f"{A.visits_bad_q_sql('current_age_at_val', 'remaining_waiver_years', 'qmap')} THEN 'bad_q' END",
         ]
-    v = v.select(
+    stage2 = stage1.selectExpr(
+        "*",
+        f"{rate} AS interest_rate_used",
+        f"{has_rate} AS rate_key_found",
+        "CASE mortality_table_used WHEN 'male' THEN male_q WHEN 'female' THEN female_q END AS qmap",
+        "CASE WHEN normalized_currency = 'USD' THEN usd_to_idr_rate ELSE 1.0D END AS fx_rate_used",
+        "coalesce(ANN_REG_PREM_CCY, 0.0D) * payment_factor AS annual_basic_premium_ccy",
+        "coalesce(rider_premium, 0.0D) * payment_factor AS annual_rider_premium_ccy",
+    )
+    annuity = A.annuity_factor_sql("current_age_at_val", "remaining_waiver_years", "interest_rate_used",
+                                   "qmap", strict=(mode == STRICT))
+    stage3 = stage2.selectExpr(
         "*",
-        A.annuity_factor(x, n, F.col("interest_rate_used"), q, strict=(mode == STRICT)).alias("annuity_factor"),
-        fx.alias("fx_rate_used"),
-        annual_basic.alias("annual_basic_premium_ccy"),
-        annual_rider.alias("annual_rider_premium_ccy"),
-        (annual_basic + annual_rider).alias("annual_premium_waived_ccy"),
-        F.array_compact(F.array(*problems)).alias("row_problems"),
+        f"{annuity} AS annuity_factor",
+        "annual_basic_premium_ccy + annual_rider_premium_ccy AS annual_premium_waived_ccy",
+        f"array_compact(array({', '.join(problems)})) AS row_problems",
     )
-    return v.select(
+    return stage3.selectExpr(
         "*",
-        (F.col("annual_basic_premium_ccy") * F.col("fx_rate_used")).alias("annual_basic_premium_idr"),
-        (F.col("annual_rider_premium_ccy") * F.col("fx_rate_used")).alias("annual_rider_premium_idr"),
-        (F.col("annual_premium_waived_ccy") * F.col("fx_rate_used")).alias("annual_premium_waived_idr"),
-        (F.col("annuity_factor") * F.col("annual_premium_waived_ccy")).alias("reserve_amount_ccy"),
-        (F.col("annuity_factor") * F.col("annual_premium_waived_ccy") * F.col("fx_rate_used"))
-        .alias("reserve_amount_idr"),
+        "annual_basic_premium_ccy * fx_rate_used AS annual_basic_premium_idr",
+        "annual_rider_premium_ccy * fx_rate_used AS annual_rider_premium_idr",
+        "annual_premium_waived_ccy * fx_rate_used AS annual_premium_waived_idr",
+        "annuity_factor * annual_premium_waived_ccy AS reserve_amount_ccy",
+        "annuity_factor * annual_premium_waived_ccy * fx_rate_used AS reserve_amount_idr",
     )
 
 
@@ -200,7 +190,7 @@ def value_scenarios(ex: Extracts, scenarios: DataFrame, keys: list[str], mode: s
         *keys, "scenario_name", F.explode("row_problems").alias("check"), "policy_number")
     scen_problems = scenarios.select(
         *keys, "scenario_name",
-        F.explode(assumption_problem_list(F.col("basis"), F.col("interest_rate"), mode)).alias("check"),
+        F.explode(assumption_problem_list("basis", "interest_rate", mode)).alias("check"),
         F.lit(None).cast("string").alias("policy_number"))
     dups = duplicate_lookup_keys(ex, months).select(
         F.col("extract_month").alias("data_month"),
@@ -238,15 +228,14 @@ RESERVE_AUDIT = [
 
 def stamp_reserve(rows: DataFrame, stamp: RunStamp) -> DataFrame:
     """Run id, clock and the assumptions each reserve row was valued with."""
-    rates = F.col("interest_rate")
     return rows.withColumns({
         "run_id": F.lit(stamp.run_id),
         "calculation_timestamp": F.lit(stamp.calculation_timestamp).cast("timestamp"),
         "valuation_date_used": F.col("valuation_date"),
         "basis_used": F.col("basis"),
         "usd_to_idr_rate_used": F.col("usd_to_idr_rate"),
-        "interest_rate_idr_used": A.raw_key_rate(rates, F.lit("IDR")),
-        "interest_rate_usd_used": A.raw_key_rate(rates, F.lit("USD")),
+        "interest_rate_idr_used": A.raw_key_rate("interest_rate", "'IDR'"),
+        "interest_rate_usd_used": A.raw_key_rate("interest_rate", "'USD'"),
     })
 
 

@@ -107,13 +107,12 @@ def scenario_assumptions_job(spark: SparkSession, folder: str, last_month=DEFAUL
     """The assumptions each bridge scenario applies, as audited on its rows."""
     ex = read_extracts(spark, folder)
     scen = bridge_scenarios(ex, pair_frame(ex, last_month, this_month))
-    rates = F.col("interest_rate")
     return scen.select(
         "scenario_name", F.col("data_month").alias("source_month"),
         F.col("valuation_date").alias("valuation_date_used"), F.col("basis").alias("basis_used"),
         F.col("usd_to_idr_rate").alias("usd_to_idr_rate_used"),
-        A.raw_key_rate(rates, F.lit("IDR")).alias("interest_rate_idr_used"),
-        A.raw_key_rate(rates, F.lit("USD")).alias("interest_rate_usd_used"),
+        A.raw_key_rate("interest_rate", "'IDR'").alias("interest_rate_idr_used"),
+        A.raw_key_rate("interest_rate", "'USD'").alias("interest_rate_usd_used"),
         "rider_codes",
     )
 
@@ -142,7 +141,7 @@ def align_scenarios_job(spark: SparkSession, folder: str, last_month=DEFAULT_LAS
 def scenario_totals_job(spark: SparkSession, folder: str, last_month=DEFAULT_LAST,
                         this_month=DEFAULT_THIS) -> DataFrame:
     b = _bridge(spark, folder, last_month, this_month)
-    return S.scenario_totals(b.rows, b.scenarios, []).select(
+    return S.scenario_totals(b.rows, b.scenarios, []).orderBy("scenario_order").select(
         "scenario", "policy_count", "reserve_total_idr", "annual_premium_waived_idr_total",
         "annual_premium_waived_ccy_total")
 

@@ -24,7 +24,7 @@ def _valuation_date(ex: Extracts, month) -> DataFrame:
 def annual_premium_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
     """Basic and rider premium annualized by payment mode, per model point."""
     pts = model_points_for_month(read_extracts(spark, folder), month)
-    f = A.payment_factor(F.col("Payment_Mode"))
+    f = A.payment_factor("Payment_Mode")
     basic = F.coalesce(F.col("ANN_REG_PREM_CCY"), F.lit(0.0)) * f
     rider = F.coalesce(F.col("rider_premium"), F.lit(0.0)) * f
     return pts.select(
@@ -37,14 +37,13 @@ def age_and_term_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> D
     """Age at the valuation date, remaining term and whether the point is valued."""
     ex = read_extracts(spark, folder)
     pts = model_points_for_month(ex, month).join(ex.small(_valuation_date(ex, month)), "extract_month")
-    V = F.col("valuation_date")
-    since = A.years_between(F.col("Waived_Start_Date"), V)
-    raw = A.years_between(V, F.col("Waived_End_Date"))
-    return pts.select(
-        "policy_number", since.alias("years_since_start"),
-        (F.col("Insured_Age_at_entry") + since).alias("current_age_at_val"),
-        raw.alias("years_remaining_raw"), A.remaining_term(raw).alias("remaining_waiver_years"),
-        F.coalesce(raw >= 0, F.lit(False)).alias("kept"))
+    since = A.years_between_sql("Waived_Start_Date", "valuation_date")
+    raw = A.years_between_sql("valuation_date", "Waived_End_Date")
+    return pts.selectExpr(
+        "policy_number", f"{since} AS years_since_start",
+        f"Insured_Age_at_entry + {since} AS current_age_at_val",
+        f"{raw} AS years_remaining_raw", f"{A.remaining_term_sql(raw)} AS remaining_waiver_years",
+        f"coalesce({raw} >= 0, false) AS kept")
 
 
 def _gated_rows(ex: Extracts, month, mode: str = LENIENT) -> DataFrame:

@@ -31,7 +31,7 @@ def check_assumptions_job(spark: SparkSession, folder: str) -> DataFrame:
     """Configuration problems per month (lenient and strict)."""
     a = read_extracts(spark, folder).assumptions
     return a.select("valuation_month", F.explode(
-        assumption_problem_list(F.col("basis"), F.col("interest_rate"), "strict")).alias("problem")
+        assumption_problem_list("basis", "interest_rate", "strict")).alias("problem")
     ).distinct()
 
 
@@ -51,9 +51,8 @@ def fallback_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often lenient valuation falls back to defaults, per month."""
     ex = read_extracts(spark, folder)
     kept = _all_kept_points(ex)
-    x = F.col("current_age_at_val")
-    n = F.col("remaining_waiver_years")
-    years = F.when(x.isNotNull(), A.q_fallback_years(x, n, F.col("qmap"))).otherwise(F.lit(0))
+    years = F.expr("CASE WHEN current_age_at_val IS NOT NULL THEN "
+                   f"{A.q_fallback_years_sql('current_age_at_val', 'remaining_waiver_years', 'qmap')} ELSE 0 END")
     counts = kept.groupBy("valuation_month").agg(
         F.coalesce(F.sum(years), F.lit(0)).cast("long").alias("q_fallback_years"),
         F.count_if(~F.coalesce(F.col("Sex").isin("M", "F"), F.lit(False))).cast("long").alias("sex_fallback_rows"),
@@ -101,13 +100,14 @@ def currency_rate_map_job(spark: SparkSession, folder: str) -> DataFrame:
     kept = _all_kept_points(ex).join(F.broadcast(_months_with_unique_keys(ex)), "valuation_month", "left_semi")
     grouped = kept.groupBy("valuation_month", "Currency").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     cfg = ex.small(ex.assumptions.select("valuation_month", "interest_rate"))
-    rates = F.col("interest_rate")
-    cur = F.col("Currency")
-    found = A.raw_key_present(rates, cur)
-    return grouped.join(cfg, "valuation_month").select(
-        "valuation_month", "Currency", normalize_currency(cur).alias("normalized_currency"),
-        A.lenient_rate(rates, cur).alias("lenient_rate"), (~found).alias("lenient_fallback"),
-        A.normalized_key_rate(rates, normalize_currency(cur)).alias("strict_rate"), "rows")
+    from ..functions.text import normalize_currency_sql
+
+    norm = normalize_currency_sql("Currency")
+    return grouped.join(cfg, "valuation_month").selectExpr(
+        "valuation_month", "Currency", f"{norm} AS normalized_currency",
+        f"{A.lenient_rate_sql('interest_rate', 'Currency')} AS lenient_rate",
+        f"NOT {A.raw_key_present_sql('interest_rate', 'Currency')} AS lenient_fallback",
+        f"{A.normalized_key_rate_sql('interest_rate', norm)} AS strict_rate", "rows")
 
 
 def sex_mapping_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +185,7 @@ def waiver_date_anomalies_job(spark: SparkSession, folder: str) -> DataFrame:
         .when(F.col("n") >= 2, F.lit("two_waiver_rows")).alias("reason")
     ).filter(F.col("reason").isNotNull())
     s_txt, e_txt = F.col("Waived_Start_Date"), F.col("Waived_End_Date")
-    s, e = parse_iso_date(s_txt), parse_iso_date(e_txt)
+    s, e = parse_iso_date("Waived_Start_Date"), parse_iso_date("Waived_End_Date")
     empty_s = s_txt.isNull() | (s_txt == "")
     empty_e = e_txt.isNull() | (e_txt == "")
     rows = raw.join(waived, POLICY_MONTH, "left_semi").join(V, "extract_month", "left")

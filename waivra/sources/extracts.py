@@ -162,7 +162,7 @@ def conform_rider_premiums(df: DataFrame) -> DataFrame:
     """Rider premiums with NaN turned into null."""
     return df.select(
         "policy_number", "extract_month", "Code",
-        nan_to_null(F.col("BASIC_PREM_EXTRACT").cast("double")).alias("BASIC_PREM_EXTRACT"),
+        nan_to_null("CAST(BASIC_PREM_EXTRACT AS DOUBLE)").alias("BASIC_PREM_EXTRACT"),
         *_keep(df, "loaded_at"),
     )
 
@@ -171,7 +171,7 @@ def conform_mortality(df: DataFrame) -> DataFrame:
     """Mortality with typed ages and NaN probabilities turned into null."""
     return df.select(
         F.col("Age").try_cast("double").alias("Age"),
-        nan_to_null(F.col("MNSQ_x").cast("double")).alias("MNSQ_x"),
-        nan_to_null(F.col("FNSQ_x").cast("double")).alias("FNSQ_x"),
+        nan_to_null("CAST(MNSQ_x AS DOUBLE)").alias("MNSQ_x"),
+        nan_to_null("CAST(FNSQ_x AS DOUBLE)").alias("FNSQ_x"),
         "extract_month", "sheet_row",
     )
