@@ -105,17 +105,12 @@ def duplicate_lookup_keys(ex: Extracts, months=None) -> DataFrame:
     """Policy numbers held twice or more by a month's lookup extract.
 
     One row per (table_name, extract_month, policy_number) with the number of
-    rows, waived or not, repeats and late rows included.
+    rows, waived or not, repeats and late rows included. The three extracts'
+    keys are counted in one aggregate (one shuffle of the keys only).
     """
-    parts = []
+    keys = None
     for name in LOOKUP_TABLES:
-        t = month_filter(ex.table(name), months).select(*POLICY_MONTH)
-        parts.append(
-            t.groupBy(*POLICY_MONTH).agg(F.count(F.lit(1)).alias("row_count"))
-            .filter(F.col("row_count") > 1)
-            .select(F.lit(name).alias("table_name"), "extract_month", "policy_number", "row_count")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        t = month_filter(ex.table(name), months).select(F.lit(name).alias("table_name"), *POLICY_MONTH)
+        keys = t if keys is None else keys.unionByName(t)
+    return (keys.groupBy("table_name", *POLICY_MONTH).agg(F.count(F.lit(1)).alias("row_count"))
+            .filter(F.col("row_count") > 1))

@@ -21,6 +21,7 @@ from ..functions.sql import in_list
 from ..functions.text import (
     VALID_CURRENCIES, lenient_sex_table_sql, normalize_currency_sql, strict_sex_table_sql, strip_ws_sql,
 )
+from ..session import materialize
 from ..sources.extracts import Extracts, month_filter
 from .model_points import duplicate_lookup_keys, model_points
 from .mortality import mortality_clean, mortality_maps
@@ -158,6 +159,8 @@ def valued_points(ex: Extracts, scenarios: DataFrame, mode: str = LENIENT, month
         "CASE WHEN normalized_currency = 'USD' THEN usd_to_idr_rate ELSE 1.0D END AS fx_rate_used",
         "coalesce(ANN_REG_PREM_CCY, 0.0D) * payment_factor AS annual_basic_premium_ccy",
         "coalesce(rider_premium, 0.0D) * payment_factor AS annual_rider_premium_ccy",
+        f"{A.raw_key_rate_sql('interest_rate', "'IDR'")} AS interest_rate_idr_used",
+        f"{A.raw_key_rate_sql('interest_rate', "'USD'")} AS interest_rate_usd_used",
     )
     annuity = A.annuity_factor_sql("current_age_at_val", "remaining_waiver_years", "interest_rate_used",
                                    "qmap", strict=(mode == STRICT))
@@ -177,16 +180,26 @@ def valued_points(ex: Extracts, scenarios: DataFrame, mode: str = LENIENT, month
     )
 
 
+# Columns only needed while valuing: the per-month life-table maps and the
+# scenario's lists. They are dropped before the valued rows are stored, since
+# a map per row would multiply the stored size; ``with_qmap`` restores q.
+BULKY_COLUMNS = ("male_q", "female_q", "qmap", "interest_rate", "rider_codes")
+
+
 def value_scenarios(ex: Extracts, scenarios: DataFrame, keys: list[str], mode: str = LENIENT,
-                    months=None) -> Valuation:
+                    months=None, store: bool = True) -> Valuation:
     """Value ``scenarios`` and collect every problem that rejects a run.
 
     ``months`` limits the extracts read (``None`` reads all months); it must
-    cover the data months of ``scenarios``.
+    cover the data months of ``scenarios``. With ``store`` the kept rows are
+    computed once and stored (see ``materialize``), so the gates and every
+    table built on the valuation read the same rows instead of revaluing.
     """
     v = valued_points(ex, scenarios, mode, months)
-    kept = v.filter(F.col("kept"))
-    row_problems = kept.select(
+    kept = v.filter(F.col("kept")).drop(*BULKY_COLUMNS)
+    if store:
+        kept = materialize(kept)
+    row_problems = kept.filter(F.size("row_problems") > 0).select(
         *keys, "scenario_name", F.explode("row_problems").alias("check"), "policy_number")
     scen_problems = scenarios.select(
         *keys, "scenario_name",
@@ -202,6 +215,15 @@ def value_scenarios(ex: Extracts, scenarios: DataFrame, keys: list[str], mode: s
     return Valuation(rows=kept, problems=problems, keys=keys)
 
 
+def with_qmap(rows: DataFrame, ex: Extracts, months=None) -> DataFrame:
+    """Re-attach each valued row's life-table map (``qmap``) from its month."""
+    maps = mortality_maps(mortality_clean(month_filter(ex.mortality, months)))
+    maps = maps.withColumnRenamed("extract_month", "data_month")
+    return rows.join(ex.small(maps), "data_month", "left").withColumn(
+        "qmap", F.expr("CASE mortality_table_used WHEN 'male' THEN male_q WHEN 'female' THEN female_q END")
+    ).drop("male_q", "female_q")
+
+
 SAMPLE_SIZE = 20
 
 
@@ -234,8 +256,6 @@ def stamp_reserve(rows: DataFrame, stamp: RunStamp) -> DataFrame:
         "valuation_date_used": F.col("valuation_date"),
         "basis_used": F.col("basis"),
         "usd_to_idr_rate_used": F.col("usd_to_idr_rate"),
-        "interest_rate_idr_used": A.raw_key_rate("interest_rate", "'IDR'"),
-        "interest_rate_usd_used": A.raw_key_rate("interest_rate", "'USD'"),
     })
 
 

@@ -10,7 +10,9 @@ from ..functions import actuarial as A
 from ..functions.text import clean_dimension, normalize_currency
 from ..operators.model_points import MODEL_POINT_COLUMNS
 from ..operators.projection import annuity_projection
-from ..operators.valuation import LENIENT, STRICT, raise_if_any, value_scenarios, valued_points
+from ..operators.valuation import (
+    LENIENT, STRICT, raise_if_any, value_scenarios, valued_points, with_qmap,
+)
 from ..sources.extracts import Extracts, _as_date, month_filter, read_extracts
 from .monthly import DEFAULT_MONTH, MONTH_KEYS, model_points_for_month, month_valuation, value_month
 from .scenarios import monthly_scenarios, shifted_scenarios
@@ -54,7 +56,8 @@ def _gated_rows(ex: Extracts, month, mode: str = LENIENT) -> DataFrame:
 
 def annuity_projection_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
     """Policy-years behind each lenient reserve row."""
-    rows = _gated_rows(read_extracts(spark, folder), month)
+    ex = read_extracts(spark, folder)
+    rows = with_qmap(_gated_rows(ex, month), ex, [_as_date(month)])
     return annuity_projection(rows).select(
         "policy_number", "year_index", "age_used", "q", "q_fallback", "survival", "discount",
         "term_value")
@@ -151,7 +154,8 @@ def expiring_waivers_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
 
 def reserve_runoff_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
     """Expected and discounted waived premium per company and future policy year."""
-    rows = _gated_rows(read_extracts(spark, folder), month).withColumn(
+    ex = read_extracts(spark, folder)
+    rows = with_qmap(_gated_rows(ex, month), ex, [_as_date(month)]).withColumn(
         "Company", clean_dimension("Company"))
     years = annuity_projection(rows, carry=["Company", "annual_premium_waived_idr"])
     prem = F.col("annual_premium_waived_idr")

@@ -8,7 +8,6 @@ can value one month, two months or all months: the month is just a key.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -75,29 +74,46 @@ def _as_date(m) -> date:
     return date.fromisoformat(str(m))
 
 
-@dataclass
 class Extracts:
-    """The raw tables of a book of extracts, validated on read."""
+    """The tables of a book of extracts, each read (and its columns checked)
+    on first use, so that a job touching two tables never opens the others."""
 
-    policies: DataFrame
-    waiver_dates: DataFrame
-    product_mapping: DataFrame
-    basic_premiums: DataFrame
-    rider_premiums: DataFrame
-    mortality: DataFrame
-    assumptions: DataFrame
-    _config_small: bool | None = field(default=None, repr=False)
+    def __init__(self, spark: SparkSession | None = None, folder: str | None = None,
+                 _config_small: bool | None = None, **tables: DataFrame):
+        self._spark = spark
+        self._folder = folder.rstrip("/") if folder else None
+        self._tables: dict[str, DataFrame] = dict(tables)
+        self._config_small = _config_small
 
     @property
     def spark(self) -> SparkSession:
-        return self.policies.sparkSession
+        if self._spark is None:
+            self._spark = next(iter(self._tables.values())).sparkSession
+        return self._spark
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._tables:
+            if self._folder is None:
+                raise KeyError(f"no table {name}")
+            df = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
+            self._tables[name] = require_columns(df, name)
+        return self._tables[name]
+
+    policies = property(lambda self: self.table("policies"))
+    waiver_dates = property(lambda self: self.table("waiver_dates"))
+    product_mapping = property(lambda self: self.table("product_mapping"))
+    basic_premiums = property(lambda self: self.table("basic_premiums"))
+    rider_premiums = property(lambda self: self.table("rider_premiums"))
+    mortality = property(lambda self: self.table("mortality"))
+    assumptions = property(lambda self: self.table("assumptions"))
 
     def replace(self, **tables: DataFrame) -> "Extracts":
-        values = {name: tables.get(name, getattr(self, name)) for name in ALL_TABLES}
-        return Extracts(**values, _config_small=self._config_small)
+        """A book with some tables replaced (the others still read on first use)."""
+        out = Extracts(self._spark, self._folder, self._config_small, **self._tables)
+        out._tables.update(tables)
+        if "mortality" in tables or "assumptions" in tables:
+            out._config_small = None
+        return out
 
     def config_is_small(self) -> bool:
         """Prove once that mortality and assumptions fit a broadcast.
@@ -127,12 +143,8 @@ class Extracts:
 
 
 def read_extracts(spark: SparkSession, folder: str) -> Extracts:
-    """Read the seven tables ``{folder}/{name}.parquet`` and check their columns."""
-    tables = {}
-    for name in ALL_TABLES:
-        df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-        tables[name] = require_columns(df, name)
-    return Extracts(**tables)
+    """The seven tables ``{folder}/{name}.parquet``, read on first use."""
+    return Extracts(spark, folder)
 
 
 def _keep(df: DataFrame, *cols: str) -> list[Column]:
