@@ -75,11 +75,32 @@ def hadoop_fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read back a parquet folder this run wrote with ``schema``.
+
+    Giving the schema keeps an empty write (no partition folders) readable
+    and skips the schema inference pass over the files.
+    """
+    return spark.read.schema(schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether any parquet file lies at or below ``path``."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     """Atomically publish ``src`` under the name ``dst`` (one rename)."""
     fs, jsrc = hadoop_fs(spark, src)

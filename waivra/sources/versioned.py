@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import has_data_files, path_exists
 
 VERSION = "_version"
 DELETED = "_deleted"
@@ -37,7 +37,8 @@ def append_versioned(rows: DataFrame, path: str, version: str, deleted: bool = F
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame | None:
-    if not path_exists(spark, path):
+    """The log at ``path``, or None when nothing has been written to it yet."""
+    if not path_exists(spark, path) or not has_data_files(spark, path):
         return None
     return spark.read.parquet(path)
 
