@@ -53,14 +53,23 @@ def _years(term: str) -> str:
     return f"sequence(0, {term} - 1)"
 
 
-def annuity_factor_sql(age: str, term: str, rate: str, qmap: str, strict: bool = False) -> str:
+def scaled_q_sql(q: str, scale: str) -> str:
+    """q multiplied by ``scale`` and capped at 1; a null q stays null."""
+    return f"IF(({q}) * {scale} > 1.0D, 1.0D, ({q}) * {scale})"
+
+
+def annuity_factor_sql(age: str, term: str, rate: str, qmap: str, strict: bool = False,
+                       q_scale: str | None = None) -> str:
     """Temporary life annuity-due: sum over k < n of p_k / (1 + i)^k.
 
     p_0 = 1 and p_{k+1} = p_k * (1 - q(round half to even(x + k))). The fold
     runs over ``sequence(0, n - 1)`` with a (survival, total) accumulator and
-    is 0 when the term is not positive.
+    is 0 when the term is not positive. With ``q_scale`` every q looked up,
+    the default included, is multiplied by it (capped at 1).
     """
     q = (strict_q_sql if strict else lenient_q_sql)(qmap, age_at_year_sql(age, "k_"))
+    if q_scale is not None:
+        q = scaled_q_sql(q, q_scale)
     step = (f"(acc_, k_) -> named_struct('p', acc_.p * (1.0D - {q}), "
             f"'a', acc_.a + acc_.p / power(1.0D + {rate}, k_))")
     fold = f"aggregate({_years(term)}, named_struct('p', 1.0D, 'a', 0.0D), {step}, acc_ -> acc_.a)"

@@ -162,8 +162,10 @@ def valued_points(ex: Extracts, scenarios: DataFrame, mode: str = LENIENT, month
         f"{A.raw_key_rate_sql('interest_rate', "'IDR'")} AS interest_rate_idr_used",
         f"{A.raw_key_rate_sql('interest_rate', "'USD'")} AS interest_rate_usd_used",
     )
+    # A scenario carrying ``q_factor`` scales every death probability it uses.
+    q_scale = "q_factor" if "q_factor" in scenarios.columns else None
     annuity = A.annuity_factor_sql("current_age_at_val", "remaining_waiver_years", "interest_rate_used",
-                                   "qmap", strict=(mode == STRICT))
+                                   "qmap", strict=(mode == STRICT), q_scale=q_scale)
     stage3 = stage2.selectExpr(
         "*",
         f"{annuity} AS annuity_factor",

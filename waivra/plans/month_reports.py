@@ -15,7 +15,7 @@ from ..operators.valuation import (
 )
 from ..sources.extracts import Extracts, _as_date, month_filter, read_extracts
 from .monthly import DEFAULT_MONTH, MONTH_KEYS, model_points_for_month, month_valuation, value_month
-from .scenarios import monthly_scenarios, shifted_scenarios
+from .scenarios import monthly_scenarios, mortality_scaled_scenarios, shifted_scenarios
 
 
 def _valuation_date(ex: Extracts, month) -> DataFrame:
@@ -138,6 +138,69 @@ def sensitivity_grid_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
         F.coalesce(F.col("reserve_idr"), F.lit(0.0)).alias("reserve_idr"))
 
 
+DEFAULT_Q_FACTORS = (0.8, 0.9, 1.0, 1.1, 1.2)
+
+
+def mortality_sensitivity_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
+                              q_factors=DEFAULT_Q_FACTORS) -> DataFrame:
+    """Lenient reserve of one month with every death probability scaled by f.
+
+    The mortality counterpart of the rate and FX grid: each factor is a
+    scenario row, so the whole grid is valued in one plan. A scaled q above 1
+    is capped at 1 (certain death in that year).
+    """
+    ex = read_extracts(spark, folder)
+    m = _as_date(month)
+    scen = mortality_scaled_scenarios(ex, m, q_factors)
+    val = value_scenarios(ex, scen, ["valuation_month", "q_factor"], LENIENT, months=[m])
+    raise_if_any(val.problems, f"mortality sensitivity of {m}")
+    totals = val.rows.groupBy("q_factor").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("reserve_amount_idr").alias("reserve_idr"),
+        F.sum("annual_premium_waived_idr").alias("premium_idr"))
+    grid = F.broadcast(scen.select("q_factor"))
+    return grid.join(totals, "q_factor", "left").select(
+        "q_factor", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
+        F.coalesce(F.col("reserve_idr"), F.lit(0.0)).alias("reserve_idr"),
+        F.coalesce(F.col("premium_idr"), F.lit(0.0)).alias("premium_idr"))
+
+
+# Upper ends (in whole years) of the remaining-term bands; longer terms fall
+# in one open band above the last.
+DEFAULT_TERM_BANDS = (5, 10, 15, 20)
+
+
+def term_band_sql(term: str, edges=DEFAULT_TERM_BANDS) -> tuple[str, str]:
+    """(label, lower bound) of the band holding an integer term of at least 1."""
+    lows = [1, *[e + 1 for e in edges]]
+    label = " ".join(f"WHEN {term} <= {hi} THEN '{lo}-{hi}'" for lo, hi in zip(lows, edges))
+    low = " ".join(f"WHEN {term} <= {hi} THEN {lo}" for lo, hi in zip(lows, edges))
+    return (f"CASE {label} ELSE '{lows[-1]}+' END", f"CASE {low} ELSE {lows[-1]} END")
+
+
+def reserve_by_currency_and_term_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
+                                     term_bands=DEFAULT_TERM_BANDS) -> DataFrame:
+    """IDR reserve, premium and policies per normalized currency and remaining-term band.
+
+    For asset-liability matching: how much of the waiver liability falls due
+    in each currency over each horizon. One aggregate with few groups, so it
+    combines map side.
+    """
+    rows = _gated_rows(read_extracts(spark, folder), month)
+    label, low = term_band_sql("remaining_waiver_years", term_bands)
+    banded = rows.selectExpr(
+        "normalized_currency AS Currency", f"{label} AS term_band", f"{low} AS term_from",
+        "policy_number", "annual_premium_waived_ccy", "annual_premium_waived_idr", "reserve_amount_ccy",
+        "reserve_amount_idr")
+    return banded.groupBy("Currency", "term_band", "term_from").agg(
+        F.count_distinct("policy_number").cast("long").alias("policies"),
+        F.sum("annual_premium_waived_ccy").alias("premium_ccy"),
+        F.sum("annual_premium_waived_idr").alias("premium_idr"),
+        F.sum("reserve_amount_ccy").alias("reserve_ccy"),
+        F.sum("reserve_amount_idr").alias("reserve_idr"),
+    ).select("Currency", "term_band", F.col("term_from").cast("int").alias("term_from"), "policies",
+             "premium_ccy", "premium_idr", "reserve_ccy", "reserve_idr")
+
+
 def expiring_waivers_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
                          horizon_months: int = 12) -> DataFrame:
     """Valued policies whose waiver ends within the horizon, with the reserve released."""

@@ -157,3 +157,17 @@ def shifted_scenarios(ex: Extracts, month, rate_shifts, fx_factors) -> DataFrame
         (F.col("usd_to_idr_rate") * F.col("g.fx_factor")).alias("usd_to_idr_rate"),
         "rider_codes", "config_path",
     )
+
+
+def mortality_scaled_scenarios(ex: Extracts, month, q_factors) -> DataFrame:
+    """Sensitivity scenarios of one month: every death probability multiplied
+    by f (capped at 1), one scenario per factor f; rates and FX unchanged."""
+    base = monthly_scenarios(ex, [month])
+    grid = F.array(*[F.lit(float(f)) for f in q_factors])
+    g = base.withColumn("q_factor", F.explode(grid))
+    return g.select(
+        "valuation_month", "q_factor",
+        F.concat(F.lit("q_x_"), F.col("q_factor").cast("string")).alias("scenario_name"),
+        "scenario_order", "data_month", "valuation_date", "basis", "interest_rate", "default_rate",
+        "usd_to_idr_rate", "rider_codes", "config_path",
+    )
