@@ -118,7 +118,7 @@ class Extracts:
     def config_is_small(self) -> bool:
         """Prove once that mortality and assumptions fit a broadcast.
 
-        One tiny aggregate over the two configuration tables; when a bound is
+        One tiny aggregate over each configuration table; when a bound is
         exceeded the joins fall back to shuffles (with AQE skew handling).
         """
         if self._config_small is None:
@@ -127,13 +127,12 @@ class Extracts:
                 F.max(F.size("interest_rate")).alias("r"),
                 F.max(F.size("waiver_rider_plan_codes")).alias("c"),
             )
-            m = self.mortality.agg(F.count(F.lit(1)).alias("m"))
-            row = a.crossJoin(m).first()
+            row = a.first()
             self._config_small = (
                 row["n"] <= MAX_CONFIG_MONTHS
                 and (row["r"] or 0) <= MAX_LIST_ENTRIES
                 and (row["c"] or 0) <= MAX_LIST_ENTRIES
-                and row["m"] <= MAX_MORTALITY_ROWS
+                and self.mortality.count() <= MAX_MORTALITY_ROWS
             )
         return self._config_small
 
