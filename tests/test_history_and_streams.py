@@ -118,3 +118,25 @@ def test_extract_current_rows_accounting(spark, folder):
         assert s["repeats_removed"] == n - (distinct["extract_month"] == m).sum()
         assert s["rows_out"] == (kept["extract_month"] == m).sum()
         assert s["rows_in"] == s["repeats_removed"] + s["superseded_removed"] + s["rows_out"]
+
+
+def test_status_transitions_pair_every_policy_month(spark, folder):
+    p = _table(folder, "policies")
+    keys = ["policy_number", "extract_month"]
+    distinct = p.drop_duplicates()
+    at_latest = distinct["loaded_at"] == distinct.groupby(keys)["loaded_at"].transform("max")
+    ambiguous = at_latest.groupby([distinct[k] for k in keys]).transform("sum") > 1
+    kept = distinct[at_latest | ambiguous].copy()
+    kept["status"] = kept["Status_Policy"].map(lambda s: "?" if s is None else s.strip().upper())
+    status = kept.groupby(keys)["status"].min().to_dict()
+    months = sorted(p["extract_month"].unique())
+    by_month = defaultdict(dict)
+    for (pol, m), s in status.items():
+        by_month[m][pol] = s
+    expected = defaultdict(int)
+    for prev, cur in zip(months, months[1:]):
+        for pol in set(by_month[prev]) | set(by_month[cur]):
+            expected[(prev, cur, by_month[prev].get(pol, "(none)"), by_month[cur].get(pol, "(none)"))] += 1
+    got = {(r["prev_month"], r["extract_month"], r["from_status"], r["to_status"]): r["policies"]
+           for r in history.status_transitions_job(spark, folder).collect()}
+    assert got == dict(expected)
