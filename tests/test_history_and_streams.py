@@ -110,14 +110,21 @@ def test_extract_current_rows_accounting(spark, folder):
     # A policy-month with differing rows at its latest load is ambiguous: all its rows stay.
     ambiguous = at_latest.groupby([distinct[k] for k in keys]).transform("sum") > 1
     kept = distinct[at_latest | ambiguous]
+    out = _work("current") + "/out"
     stats = {(x["table_name"], x["extract_month"]): x
-             for x in history.extract_current_rows_job(spark, folder, _work("current") + "/out").collect()}
+             for x in history.extract_current_rows_job(spark, folder, out).collect()}
+    written = spark.read.parquet(f"{out}/policies").groupBy("extract_month").count().collect()
+    written = {r["extract_month"]: r["count"] for r in written}
     for m, n in p.groupby("extract_month").size().items():
         s = stats[("policies", m)]
         assert s["rows_in"] == n
         assert s["repeats_removed"] == n - (distinct["extract_month"] == m).sum()
-        assert s["rows_out"] == (kept["extract_month"] == m).sum()
+        assert s["rows_out"] == (kept["extract_month"] == m).sum() == written[m]
         assert s["rows_in"] == s["repeats_removed"] + s["superseded_removed"] + s["rows_out"]
+    riders = _table(folder, "rider_premiums")
+    written = spark.read.parquet(f"{out}/rider_premiums").count()
+    assert written == len(riders.drop_duplicates())
+    assert sum(x["rows_out"] for k, x in stats.items() if k[0] == "rider_premiums") == written
 
 
 def test_status_transitions_pair_every_policy_month(spark, folder):
