@@ -107,3 +107,30 @@ def test_movement_trend_by_company_adds_up(spark, sf001):
         for name, v in (("total_impact", total), ("reserve_this_month", closing), ("aging_impact", aging)):
             assert abs(g[name] - v) < 1e-6 * max(1.0, abs(v)), (k, name)
         assert abs(g["reserve_last_month"] + g["total_impact"] - g["reserve_this_month"]) < 1e-3
+
+
+def test_reserve_by_issue_year_groups_cohorts(spark):
+    from datetime import date
+
+    # Made-up issue dates; P9 has none and must still be counted.
+    issued = {"P1": date(2010, 3, 1), "P2": date(2012, 7, 9), "P9": None}
+
+    def set_issue(rows):
+        return [(*r[:9], issued.get(r[0], date(2015, 1, 1)), *r[10:]) for r in rows]
+
+    folder = worked_example(spark, {"policies": set_issue})
+    expected = defaultdict(lambda: [set(), 0.0, 0.0])
+    for r in monthly.reserve_job(spark, folder, THIS).collect():
+        d = issued.get(r["policy_number"], date(2015, 1, 1))
+        e = expected[(r["Company"], d.year if d else None)]
+        e[0].add(r["policy_number"])
+        e[1] += r["annual_premium_waived_idr"]
+        e[2] += r["reserve_amount_idr"]
+    got = {(r["Company"], r["issue_year"]): r
+           for r in month_reports.reserve_by_issue_year_job(spark, folder, THIS).collect()}
+    assert set(got) == set(expected)
+    assert any(k[1] is None for k in got)
+    for k, (pols, prem, res) in expected.items():
+        assert got[k]["policies"] == len(pols)
+        assert abs(got[k]["premium_idr"] - prem) < 1e-6 * max(1.0, prem)
+        assert abs(got[k]["reserve_idr"] - res) < 1e-6 * max(1.0, res)

@@ -88,8 +88,10 @@ def model_points(ex: Extracts, months=None) -> DataFrame:
         .join(basic, POLICY_MONTH, "left")
         .join(riders, POLICY_MONTH, "left")
     )
+    # The issue date rides along for cohort reports; it is not a valuation input.
+    issue = F.col("issue_date").cast("date") if "issue_date" in pol.columns else F.lit(None).cast("date")
     return joined.select(
-        "extract_month", "policy_number", "Payment_Mode",
+        "extract_month", "policy_number", issue.alias("issue_date"), "Payment_Mode",
         F.col("Insured_Age_at_entry").cast("double").alias("Insured_Age_at_entry"),
         "Sex", "Currency", "Waived_Start_Date", "Waived_End_Date",
         *[F.coalesce(F.col(c), F.lit(UNMAPPED)).alias(c) for c in ("Plan_Code", "Prod_Name", "Company")],

@@ -201,6 +201,22 @@ def reserve_by_currency_and_term_job(spark: SparkSession, folder: str, month=DEF
              "premium_ccy", "premium_idr", "reserve_ccy", "reserve_idr")
 
 
+def reserve_by_issue_year_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
+    """IDR reserve, premium and policies per company and policy issue year.
+
+    Shows which issue cohorts carry the waiver liability. Rows without an
+    issue date form their own group (issue_year null) rather than being dropped.
+    """
+    rows = _gated_rows(read_extracts(spark, folder), month)
+    return rows.groupBy(
+        clean_dimension("Company").alias("Company"), F.year("issue_date").alias("issue_year"),
+    ).agg(
+        F.count_distinct("policy_number").cast("long").alias("policies"),
+        F.sum("annual_premium_waived_idr").alias("premium_idr"),
+        F.sum("reserve_amount_idr").alias("reserve_idr"),
+    )
+
+
 def expiring_waivers_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
                          horizon_months: int = 12) -> DataFrame:
     """Valued policies whose waiver ends within the horizon, with the reserve released."""
