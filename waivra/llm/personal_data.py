@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waivra.llm.columns import computed
+from waivra.llm.columns import computed, put_back, set_aside
 from waivra.session import new_work_path
 
 #: Kinds of finding in the order in which they are listed, and what replaces them.
@@ -173,8 +173,9 @@ def find_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """All documents with personal data masked; n_chars, if there, follows the text."""
-    found = find_personal_data(docs, new_work_path(spark, "personal-data"))
-    result = found.withColumn("text", masked(F.col("text"), F.col("spans"))).drop("spans")
-    if "n_chars" in docs.columns:
+    used = ("doc_id", "text", *(c for c in ["n_chars"] if c in docs.columns))
+    found = find_personal_data(set_aside(docs, *used), new_work_path(spark, "personal-data"))
+    result = found.withColumn("text", masked(F.col("text"), F.col("spans")))
+    if "n_chars" in used:
         result = result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return result.select(*docs.columns)
+    return put_back(result, docs.columns, *used)

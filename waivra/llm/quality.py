@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waivra.llm.columns import computed
+from waivra.llm.columns import computed, put_back, set_aside
 from waivra.session import new_work_path
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -165,4 +165,5 @@ def judge_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(docs, new_work_path(spark, "quality")).where("kept").select(*docs.columns)
+    used = ("text", *GROUP)
+    return put_back(judge(set_aside(docs, *used), new_work_path(spark, "quality")).where("kept"), docs.columns, *used)
