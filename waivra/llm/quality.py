@@ -120,27 +120,29 @@ def concentrated_moments(rows: DataFrame, path: str, share: float = 0.75, steps:
                         "key")
 
 
-def judge(docs: DataFrame, path: str, limit: float = 60.0, least_rows: int = 200) -> DataFrame:
+def judge(docs: DataFrame, path: str, limit: float = 60.0, least_rows: int = 200,
+          columns: list[str] | None = None) -> DataFrame:
     """``docs`` (text, lang, source and others) with their statistics and a verdict.
 
+    ``columns`` are those of ``docs`` to be returned, all by default.
+
     base_failed: under 20 words, or over 30 % of the words in repeated windows. kept:
     false if base_failed, or if the squared distance from the document's language and
     source exceeds ``limit``. Sources with under ``least_rows`` documents that pass the
     base rules are judged by those of their language together. A null language or source
     is a kind of its own; null and empty texts fail the base rules; repeated rows get
-    equal verdicts; an empty table gives an empty result. Only estimates are written
-    below ``path``; the texts are read twice instead of stored.
+    equal verdicts; an empty table gives an empty result. The returned columns with the
+    statistics, and the estimates, are written below ``path``.
     """
     spark = docs.sparkSession
     measured = text_statistics(docs).withColumn(
         "base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
     features = {f"x{i}": F.expr(f"double({x})") for i, x in enumerate(FEATURES)}
-    own = F.to_json(F.struct(*GROUP))
-
-    (measured.where("not base_failed").select(own.alias("own"), F.to_json(F.struct("lang")).alias("pooled"),
-                                              *(x.alias(n) for n, x in features.items()))
-     .write.parquet(f"{path}/features"))
-    rows = spark.read.parquet(f"{path}/features")
+    measured = measured.withColumns({"key": F.to_json(F.struct(*GROUP)), "pooled": F.to_json(F.struct("lang"))} | features)
+    unused = [] if columns is None else [c for c in docs.columns if c not in columns]
+    measured.drop(*unused).write.parquet(f"{path}/measured")
+    measured = spark.read.parquet(f"{path}/measured")
+    rows = measured.where("not base_failed").select(F.col("key").alias("own"), "pooled", *features)
     keys = rows.groupBy("own", "pooled").count().select(
         "own", F.when(F.col("count") >= least_rows, F.col("own")).otherwise(F.col("pooled")).alias("key"))
     keys.write.parquet(f"{path}/keys")
@@ -149,16 +151,15 @@ def judge(docs: DataFrame, path: str, limit: float = 60.0, least_rows: int = 200
     estimates = keys.join(estimates, "key").withColumnRenamed("key", "pool").withColumnRenamed("own", "key")
     estimates.write.parquet(f"{path}/estimates")
 
-    placed = _with_distance(measured.withColumns(features).withColumn("key", own),
-                            spark.read.parquet(f"{path}/estimates"), "left")
+    placed = _with_distance(measured, spark.read.parquet(f"{path}/estimates"), "left")
     return (placed.withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit * F.col("scale")))
-            .drop("key", "pool", "scale", *features))
+            .drop("key", "pool", "pooled", "scale", *features))
 
 
 def judge_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of every document."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return judge(docs, new_work_path(spark, "quality")).select(
+    return judge(docs, new_work_path(spark, "quality"), columns=["doc_id"]).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.coalesce("kept", F.lit(False)).alias("kept"), "distance")
 
