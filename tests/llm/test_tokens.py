@@ -26,8 +26,8 @@ def checksum(ids):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_ids_of_whole_texts(tokenizers, odd_texts, name):
-    spaces = ["".join(p) for p in itertools.product([" ", "\n", "a", "'s"], repeat=5)]
-    texts = odd_texts + spaces
+    spaces = ["".join(p) for p in itertools.product([" ", "\n", "a", "'s", "\t"], repeat=5)]
+    texts = odd_texts + spaces + ["So İstanbul, ΣΑΣ. said Ünal. ,. a, a., ﬁne, ² x² ß. don't, ʼs ǅ. a</w> Ġ. \n, b"]
     words = WordEncoder(f"{tokenizers}/{name}", max_words=500)
     found = [np.frombuffer(i, words.dtype).tolist() for s in range(0, len(texts), 50) for i in words.encode(texts[s:s + 50])]
     assert [[*ids, 0] for ids in found] == expected_ids(f"{tokenizers}/{name}", texts, 0)

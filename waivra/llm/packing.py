@@ -28,8 +28,8 @@ PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id lo
 
 @lru_cache(maxsize=2)
 def _directions(ids: int, seed: int = 11) -> np.ndarray:
-    """A fixed random direction for each token id."""
-    return np.random.default_rng(seed).standard_normal((ids, DIMENSIONS)).astype(np.float32)
+    """A fixed random direction for each token id, one row per dimension."""
+    return np.random.default_rng(seed).standard_normal((DIMENSIONS, ids)).astype(np.float32)
 
 
 def coordinates(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -38,9 +38,8 @@ def coordinates(ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
     The mean direction of a document's ids, squashed to whole numbers below 2^BITS.
     """
     starts = np.concatenate(([0], ends[:-1]))
-    sums = np.zeros((len(ends), DIMENSIONS))
-    for d in range(DIMENSIONS):
-        sums[:, d] = np.add.reduceat(_directions(1 << 16)[ids & 0xFFFF, d], starts)
+    ids = (ids & 0xFFFF).astype(np.intp)
+    sums = np.stack([np.add.reduceat(row.take(ids), starts) for row in _directions(1 << 16)], 1)
     mean = sums / np.maximum(ends - starts, 1)[:, None]
     squashed = 0.5 + 0.5 * mean / (0.2 + np.abs(mean))
     return np.minimum(squashed * (1 << BITS), (1 << BITS) - 1).astype(np.uint64)

@@ -5,19 +5,19 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 
-#: A space inside a longer run of white space, where a text can't be cut.
-_INNER_SPACE = re.compile(r"\s \s")
-
+#: A run of white space in which a token may hold several characters, so that it can't be cut.
+_LONG_SPACE = re.compile(r"\s\s(\s|\Z)")
 
 class WordEncoder:
     """Encodes texts with a tokenizer file and remembers the ids of words.
 
     For tokenizers that start a new token at a space between words, as byte-level
-    BPE does, or that drop white space. ``max_words`` bounds the memory; when it
-    is reached the words are forgotten, which costs only time.
+    BPE does, or that drop white space and mark the ends of words. ``max_words`` bounds
+    the memory; when it is reached the words are forgotten, which costs only time.
     """
 
     def __init__(self, path: str, max_words: int = 800_000):
@@ -29,23 +29,66 @@ class WordEncoder:
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._max_words = max_words
         self._inner: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        #: Whether white space is dropped; the last token of a word has a mark instead.
+        self._drops_space = any(token.endswith("</w>") for token in vocabulary)
+        #: By mark, the tokens that have it: those that begin a word behind a space or line end, or end one.
+        self._marked = {"Ġ": str.startswith, "Ċ": str.startswith, "</w>": str.endswith}
+        for mark, has in self._marked.items():
+            self._marked[mark] = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._marked[mark][[k for token, k in vocabulary.items() if has(token, mark)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, self.dtype).tobytes()
                 for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_together(self, words: list[str], lead: str, mark: str, marks: int) -> list[bytes]:
+        """The ids of words behind ``lead``, of which each has ``marks`` marked tokens at least.
+
+        Encoded in a row, they fall apart at the marks.
+        """
+        joined = self._encode([lead + lead.join(words)])[0]
+        at = np.flatnonzero(self._marked[mark][np.frombuffer(joined, self.dtype)])
+        if len(at) != marks * len(words):  # a letter that the tokenizer takes apart
+            return self._encode([lead + w for w in words])
+        if self._drops_space:
+            bounds = [0, *((at[marks - 1::marks] + 1) * self.dtype.itemsize).tolist()]
+        else:
+            bounds = [*(at * self.dtype.itemsize).tolist(), len(joined)]
+        return [joined[a:b] for a, b in pairwise(bounds)]
+
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of ``new`` words, which begin with a line end or else follow a space."""
+        if self._drops_space:
+            letters = {w for w in new if w.isalpha()}
+            stopped = {w for w in new - letters if w[-1:] in (",", ".") and w[:-1].isalpha()}
+            groups = [("", " ", "</w>", 1, letters), ("", " ", "</w>", 2, stopped)]
+        else:
+            whole = {w for w in new if len(w.split()) == 1 and not w[-1].isspace()}
+            lines = {w for w in whole if w[0] == "\n"}
+            groups = [("", " ", "Ġ", 1, whole - lines), ("\n", "\n", "Ċ", 1, {w[1:] for w in lines})]
+        for begin, lead, mark, marks, words in groups:
+            words = list(words)
+            for start in range(0, len(words), 500):
+                part = words[start:start + 500]
+                self._inner.update(zip([begin + w for w in part] if begin else part,
+                                       self._encode_together(part, lead, mark, marks)))
+        others = list(new - self._inner.keys())
+        self._inner.update(zip(others, self._encode([w if w[:1] == "\n" else f" {w}" for w in others])))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as packed ``dtype`` values; none for a null or empty text."""
-        split = [None if _INNER_SPACE.search(t or "") else (t or "").split(" ") for t in texts]
-        new = set().union(*(words[1:] for words in split if words)) - self._inner.keys()
+        if self._drops_space:
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts]
+        else:
+            split = [[t] if _LONG_SPACE.search(t or "") else (t or "").replace("\n", " \n").split(" ") for t in texts]
+        firsts = self._encode([words.pop(0) for words in split])
+        new = set().union(*split) - self._inner.keys()
         if len(self._inner) + len(new) > self._max_words:
             self._inner.clear()
-            new = set().union(*(words[1:] for words in split if words))
-        new = list(new)
-        self._inner.update(zip(new, self._encode([f" {w}" for w in new])))
-        firsts = iter(self._encode([words[0] if words else text for words, text in zip(split, texts)]))
-        return [first + b"".join(map(self._inner.__getitem__, words[1:])) if words else first
-                for words, first in zip(split, firsts)]
+            new = set().union(*split)
+        self._learn(new)
+        return [first + b"".join(map(self._inner.__getitem__, words)) for words, first in zip(split, firsts)]
 
 
 @lru_cache(maxsize=2)
