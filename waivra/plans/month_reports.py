@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..errors import DataQualityError
 from ..functions import actuarial as A
 from ..functions.text import clean_dimension, normalize_currency
 from ..operators.model_points import MODEL_POINT_COLUMNS
@@ -15,7 +16,7 @@ from ..operators.valuation import (
 )
 from ..sources.extracts import Extracts, _as_date, month_filter, read_extracts
 from .monthly import DEFAULT_MONTH, MONTH_KEYS, model_points_for_month, month_valuation, value_month
-from .scenarios import monthly_scenarios, mortality_scaled_scenarios, shifted_scenarios
+from .scenarios import monthly_scenarios, mortality_scaled_scenarios, require_configured, shifted_scenarios
 
 
 def _valuation_date(ex: Extracts, month) -> DataFrame:
@@ -265,11 +266,16 @@ MODE_DIFF_THRESHOLD = 0.005
 
 
 def mode_comparison_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:
-    """Policies whose strict and lenient reserves differ, when both modes pass."""
+    """Policies whose strict and lenient reserves differ; none if strict mode rejects the month."""
     ex = read_extracts(spark, folder)
     lenient = _gated_rows(ex, month, LENIENT).groupBy("policy_number").agg(
         F.sum("reserve_amount_idr").alias("lenient_reserve_idr"))
-    strict = _gated_rows(ex, month, STRICT).groupBy("policy_number").agg(
+    try:
+        strict_rows = _gated_rows(ex, month, STRICT)
+    except DataQualityError:
+        return spark.createDataFrame([], "policy_number string, lenient_reserve_idr double, "
+                                         "strict_reserve_idr double, diff double")
+    strict = strict_rows.groupBy("policy_number").agg(
         F.sum("reserve_amount_idr").alias("strict_reserve_idr"))
     both = lenient.join(strict, "policy_number", "full").select(
         "policy_number",
@@ -281,7 +287,7 @@ def mode_comparison_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -
 
 def _kept_points(ex: Extracts, month, mode: str) -> DataFrame:
     m = _as_date(month)
-    return valued_points(ex, monthly_scenarios(ex, [m]), mode, months=[m]).filter(F.col("kept"))
+    return valued_points(ex, monthly_scenarios(ex, require_configured(ex, m)), mode, months=[m]).filter(F.col("kept"))
 
 
 def check_currency_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> DataFrame:

@@ -15,7 +15,7 @@ from ..operators.valuation import (
 )
 from ..session import materialize
 from ..sources.extracts import Extracts, _as_date, read_extracts
-from .scenarios import monthly_scenarios
+from .scenarios import monthly_scenarios, require_configured
 
 DEFAULT_MONTH = "2024-12-31"
 MONTH_KEYS = ["valuation_month"]
@@ -24,7 +24,7 @@ MONTH_KEYS = ["valuation_month"]
 def month_valuation(ex: Extracts, month, mode: str = LENIENT) -> tuple[Valuation, DataFrame]:
     """Valuation of one month under its own assumptions (scenario BASE)."""
     m = _as_date(month)
-    scen = monthly_scenarios(ex, [m])
+    scen = monthly_scenarios(ex, require_configured(ex, m))
     return value_scenarios(ex, scen, MONTH_KEYS, mode, months=[m]), scen
 
 
@@ -45,7 +45,7 @@ def value_month(ex: Extracts, month, mode: str = LENIENT, stamp: RunStamp | None
 
 def model_points_for_month(ex: Extracts, month) -> DataFrame:
     """Model points of one month, gated on unique lookup keys."""
-    m = _as_date(month)
+    m = require_configured(ex, month)[0]
     raise_if_any(duplicate_lookup_keys(ex, [m]).withColumn("check", F.concat(
         F.lit("duplicate_key:"), F.col("table_name"))), f"model points of {m}")
     return model_points(ex, [m])

@@ -48,8 +48,11 @@ def _all_kept_points(ex: Extracts, mode: str = LENIENT) -> DataFrame:
 
 
 def fallback_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """How often lenient valuation falls back to defaults, per month."""
-    ex = read_extracts(spark, folder)
+    """How often lenient valuation falls back to defaults, per month.
+
+    Only waiver dates are joined: repeated mapping or premium rows would count policies twice.
+    """
+    ex = read_extracts(spark, folder).without_rows_of("product_mapping", "basic_premiums", "rider_premiums")
     kept = _all_kept_points(ex)
     years = F.expr("CASE WHEN current_age_at_val IS NOT NULL THEN "
                    f"{A.q_fallback_years_sql('current_age_at_val', 'remaining_waiver_years', 'qmap')} ELSE 0 END")
@@ -69,8 +72,11 @@ def fallback_counts_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def population_counts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Waived rows selected, and how many are undated, expired or kept, per month."""
-    ex = read_extracts(spark, folder)
+    """Waived rows selected, and how many are undated, expired or kept, per month.
+
+    Only waiver dates are joined: repeated mapping or premium rows would count policies twice.
+    """
+    ex = read_extracts(spark, folder).without_rows_of("product_mapping", "basic_premiums", "rider_premiums")
     pts = valued_points(ex, monthly_scenarios(ex), LENIENT)
     end = F.col("Waived_End_Date")
     expired = end.isNotNull() & (end < F.col("valuation_date"))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..errors import DataQualityError
 from ..functions.actuarial import DEFAULT_RATE
-from ..sources.extracts import Extracts, month_filter
+from ..sources.extracts import Extracts, _as_date, month_filter
 
 # The five cumulative steps from last month's reserve to this month's, in order.
 BRIDGE_STEPS = (
@@ -70,6 +71,16 @@ def _config(assumptions: DataFrame) -> DataFrame:
     )
 
 
+def require_configured(ex: Extracts, *months) -> list:
+    """The given months as dates; raises, naming them, if any has no assumptions row."""
+    months = [_as_date(m) for m in months]
+    known = {r[0] for r in month_filter(ex.assumptions, months, "valuation_month").select("valuation_month").distinct().collect()}
+    missing = sorted({m.isoformat() for m in months if m not in known})
+    if missing:
+        raise DataQualityError("assumptions_missing", len(missing), missing, "months without assumptions")
+    return months
+
+
 def monthly_scenarios(ex: Extracts, months=None) -> DataFrame:
     """One BASE scenario per valuation month: the month valued on its own terms."""
     a = _config(month_filter(ex.assumptions, months, "valuation_month"))
@@ -129,16 +140,14 @@ def bridge_scenarios(ex: Extracts, pairs: DataFrame) -> DataFrame:
 
 def pair_frame(ex: Extracts, last_month, this_month) -> DataFrame:
     """A one-pair table for a bridge between two given month ends."""
-    from ..sources.extracts import _as_date
-
     return ex.assumptions.sparkSession.createDataFrame(
-        [(_as_date(last_month), _as_date(this_month))], "last_month date, this_month date")
+        [tuple(require_configured(ex, last_month, this_month))], "last_month date, this_month date")
 
 
 def shifted_scenarios(ex: Extracts, month, rate_shifts, fx_factors) -> DataFrame:
     """Sensitivity scenarios of one month: every rate (and the fallback) raised
     by s and the FX rate multiplied by f, for each pair (s, f) of the grid."""
-    base = monthly_scenarios(ex, [month])
+    base = monthly_scenarios(ex, require_configured(ex, month))
     grid = F.array(*[
         F.struct(F.lit(float(s)).alias("rate_shift"), F.lit(float(f)).alias("fx_factor"))
         for s in rate_shifts for f in fx_factors
@@ -162,7 +171,7 @@ def shifted_scenarios(ex: Extracts, month, rate_shifts, fx_factors) -> DataFrame
 def mortality_scaled_scenarios(ex: Extracts, month, q_factors) -> DataFrame:
     """Sensitivity scenarios of one month: every death probability multiplied
     by f (capped at 1), one scenario per factor f; rates and FX unchanged."""
-    base = monthly_scenarios(ex, [month])
+    base = monthly_scenarios(ex, require_configured(ex, month))
     grid = F.array(*[F.lit(float(f)) for f in q_factors])
     g = base.withColumn("q_factor", F.explode(grid))
     return g.select(

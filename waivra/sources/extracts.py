@@ -85,6 +85,11 @@ class Extracts:
         self._tables: dict[str, DataFrame] = dict(tables)
         self._config_small = _config_small
 
+    def without_rows_of(self, *names: str) -> Extracts:
+        """The same extracts with the named tables empty, for figures that don't depend on them."""
+        tables = self._tables | {name: self.table(name).filter("false") for name in names}
+        return Extracts(self.spark, self._folder, self._config_small, **tables)
+
     @property
     def spark(self) -> SparkSession:
         if self._spark is None:
