@@ -49,3 +49,17 @@ def test_no_comparison_where_strict_mode_rejects(spark):
     with pytest.raises(DataQualityError):
         monthly.reserve_strict_job(spark, book, THIS)
     assert month_reports.mode_comparison_job(spark, book, THIS).count() == 0
+
+
+def test_cube_has_a_total_without_reserves(spark, book):
+    def expired(rows):
+        return [(*r[:3], "2001-01-31", r[4]) for r in rows]
+
+    empty = month_reports.reserve_cube_job(spark, worked_example(spark, {"waiver_dates": expired}), THIS).collect()
+    assert [(r.level, r.policy_count, r.rows, r.reserve_idr) for r in empty] == [("total", 0, 0, 0.0)]
+    cube = month_reports.reserve_cube_job(spark, book, THIS).collect()
+    total = [r for r in cube if r.level == "total"]
+    for level in ("product", "company"):
+        own = [r for r in cube if r.level == level]
+        assert own and sum(r.policy_count for r in own) == total[0].policy_count
+        assert sum(r.reserve_idr for r in own) == pytest.approx(total[0].reserve_idr)

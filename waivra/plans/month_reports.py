@@ -95,7 +95,7 @@ def reserve_cube_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> D
 
     Rows are first reduced to one per policy and product; the grouping sets
     then count those, which equals the distinct policy count because a policy
-    carries one mapping row per month.
+    carries one mapping row per month. The total is there even without reserves.
     """
     rows = _gated_rows(read_extracts(spark, folder), month)
     per_policy = rows.groupBy(
@@ -103,11 +103,11 @@ def reserve_cube_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> D
         "policy_number",
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("reserve_amount_idr").alias("r"),
           F.sum("annual_premium_waived_idr").alias("p"))
-    cube = per_policy.rollup("Company", "Prod_Name").agg(
-        F.count(F.lit(1)).alias("policy_count"), F.sum("n").alias("rows"),
-        F.coalesce(F.sum("r"), F.lit(0.0)).alias("reserve_idr"),
-        F.coalesce(F.sum("p"), F.lit(0.0)).alias("premium_idr"),
-        F.grouping_id().alias("gid"))
+    sums = [F.count(F.lit(1)).alias("policy_count"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum("r"), F.lit(0.0)).alias("reserve_idr"),
+            F.coalesce(F.sum("p"), F.lit(0.0)).alias("premium_idr")]
+    groups = per_policy.rollup("Company", "Prod_Name").agg(*sums, F.grouping_id().alias("gid")).filter("gid < 3")
+    cube = groups.unionByName(per_policy.agg(*sums).withColumn("gid", F.lit(3)), allowMissingColumns=True)
     level = (F.when(F.col("gid") == 0, F.lit("product")).when(F.col("gid") == 1, F.lit("company"))
              .otherwise(F.lit("total")))
     return cube.select(level.alias("level"), "Company", "Prod_Name",

@@ -75,7 +75,7 @@ def replace_scope(spark: SparkSession, path: str, rows: DataFrame, keys: list[st
     scope_cols = scope.columns
     log = read_log(spark, path)
     if log is not None:
-        existing = current_view(log, keys).join(F.broadcast(scope), scope_cols, "left_semi")
+        existing = current_view(log, keys).join(scope, scope_cols, "left_semi")
         gone = existing.join(rows.select(*keys), keys, "left_anti")
         append_versioned(gone, path, version, deleted=True, partition_by=partition_by)
     append_versioned(rows, path, version, partition_by=partition_by)
