@@ -63,3 +63,16 @@ def test_cube_has_a_total_without_reserves(spark, book):
         own = [r for r in cube if r.level == level]
         assert own and sum(r.policy_count for r in own) == total[0].policy_count
         assert sum(r.reserve_idr for r in own) == pytest.approx(total[0].reserve_idr)
+
+
+def test_rows_of_unknown_policies_are_counted(spark, sf001, duck):
+    """Against a plain anti join of every lookup row."""
+    statement = " union all ".join(f"""
+        select '{name}' table_name, extract_month, count(*) filter (where orphan) orphan_rows,
+               count(distinct policy_number) filter (where orphan) orphan_policies
+        from (select t.*, not exists (select 1 from policies p where p.policy_number = t.policy_number
+                                      and p.extract_month = t.extract_month) orphan from {name} t)
+        group by extract_month""" for name in quality.LOOKUP_EXTRACTS)
+    expected = duck(sf001).execute(statement).fetchall()
+    assert any(row[2] for row in expected)
+    assert {tuple(r) for r in quality.orphan_extract_rows_job(spark, sf001).collect()} == set(expected)

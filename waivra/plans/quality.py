@@ -169,11 +169,12 @@ def orphan_extract_rows_job(spark: SparkSession, folder: str) -> DataFrame:
     masters = ex.policies.select(*POLICY_MONTH).distinct().withColumn("_m", F.lit(True))
     out = None
     for name in LOOKUP_EXTRACTS:
-        t = ex.table(name).select(*POLICY_MONTH).join(masters, POLICY_MONTH, "left")
+        # Counted before the join, a group policy's many lines are one row.
+        t = ex.table(name).groupBy(*POLICY_MONTH).agg(F.count(F.lit(1)).alias("n")).join(masters, POLICY_MONTH, "left")
         orphan = F.col("_m").isNull()
         g = t.groupBy("extract_month").agg(
-            F.count_if(orphan).cast("long").alias("orphan_rows"),
-            F.count_distinct(F.when(orphan, F.col("policy_number"))).cast("long").alias("orphan_policies"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_if(orphan).cast("long").alias("orphan_policies"),
         ).select(F.lit(name).alias("table_name"), "extract_month", "orphan_rows", "orphan_policies")
         out = g if out is None else out.unionByName(g)
     return out
