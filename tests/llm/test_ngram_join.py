@@ -11,18 +11,18 @@ from waivra.llm import ngram_join
 from waivra.llm.components import connected_components
 
 
-def plain_set(text):
+def plain_set(text, size=3):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
     for space in "\t\n\x0b\f\r":
         words = words.replace(space, " ")
     words = [w for w in words.split(" ") if w]
-    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)} or ({tuple(words)} if words else set())
+    return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)} or ({tuple(words)} if words else set())
 
 
-def compared(texts):
+def compared(texts, size=3, share=90):
     """Component and number of links of each text."""
-    sets = [plain_set(t) for t in texts]
-    links = {i: {j for j, b in enumerate(sets) if i != j and a and 100 * len(a & b) >= 90 * len(a | b)}
+    sets = [plain_set(t, size) for t in texts]
+    links = {i: {j for j, b in enumerate(sets) if i != j and a and 100 * len(a & b) >= share * len(a | b)}
              for i, a in enumerate(sets)}
     component = list(range(len(texts)))
     while True:
@@ -62,6 +62,22 @@ def test_links_are_those_of_all_pairs(make_docs, near_copies, tmp_path, monkeypa
         assert (row.n_shingles, row.component_id, row.n_links) == (len(sets[i]), component[i], len(links[i]))
 
 
+def test_links_of_a_lower_share(make_docs, near_copies, tmp_path):
+    sets, component, links = compared(near_copies, 5, 80)
+    for row in ngram_join.similarity_classes(make_docs(near_copies), f"{tmp_path}/j", size=5, share=80).collect():
+        i = row.doc_id
+        assert (row.n_shingles, row.component_id, row.n_links) == (len(sets[i]), component[i], len(links[i]))
+
+
+def test_copies_with_two_words_in_a_hundred_edited_are_dropped(spark, make_docs):
+    pick = random.Random(6)
+    base = ["".join(pick.choices("abcdef", k=6)) for _ in range(500)]
+    edited = [f"new{i}" if i % 50 == 25 else w for i, w in enumerate(base)]
+    other = ["".join(pick.choices("ghijkl", k=6)) for _ in range(500)]
+    docs = make_docs([" ".join(t) for t in (base, edited, other)])
+    assert {r.doc_id for r in ngram_join.keep_one_of_each_class(spark, docs).collect()} == {0, 2}
+
+
 def test_no_rows(make_docs, tmp_path):
     assert ngram_join.similarity_classes(make_docs([]), f"{tmp_path}/j").count() == 0
 

@@ -7,6 +7,9 @@ Most of it is zero or too small, so it is computed in blocks that can hold links
 * Linked sets of about n n-grams differ in at most n / 9 of them (for a share of 0.9).
   If the n-grams are dealt into one more column block than that, linked documents agree
   entirely in one column block at least. Documents that agree in none never meet.
+* For lower shares such blocks would hold so few n-grams that common phrases fill them.
+  There every column is an n-gram, and a document takes part in a fixed share of its own,
+  without the most common of these: linked documents still meet in one (see ``candidates``).
 * Documents that agree somewhere, directly or through others, form a family. Families
   are cut into row blocks, and a task multiplies two row blocks: it adds up overlaps
   over the shared columns and keeps pairs that reach the bound their sizes set.
@@ -20,14 +23,18 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waivra.llm.components import connected_components
 from waivra.session import new_work_path, read_written
 
-#: Linked when the overlap is at least so many hundredths of the union.
+#: Linked when the overlap is at least so many hundredths of the union, if not said otherwise.
 SHARE = 90
+#: From this share on, column blocks hold enough n-grams to tell documents apart.
+BLOCK_SHARE = 90
+#: Of n n-grams, n // SPARE are compared beyond those that linked documents can differ in.
+SPARE = 4
 ROWS, COLUMNS = 256, 4096
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
 
@@ -51,46 +58,47 @@ def shingle_sets(texts: list[str | None], size: int) -> Iterator[np.ndarray]:
         return
     hashed = _mix(pd.util.hash_array(np.array(words, dtype=object), categorize=False))
     joined = np.zeros(len(hashed), np.uint64)
+    # Factors of which no two groups have equal sums: else "a b b a" would count as "b a a b".
+    factors = _mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     for k in range(size):
-        joined[:len(hashed) - k] += hashed[k:] * np.uint64(2 * k + 3)
+        joined[:len(hashed) - k] += hashed[k:] * factors[k]
     joined, start = _mix(joined), 0
     for own in split:
         end = start + len(own)
         if 0 < len(own) < size:
-            weights = np.arange(1, 2 * len(own), 2, dtype=np.uint64) << np.uint64(8)
-            yield _mix((hashed[start:end] * (weights + np.uint64(1))).sum(keepdims=True))
+            yield _mix((hashed[start:end] * factors[:len(own)]).sum(keepdims=True))
         else:
             yield np.unique(joined[start:max(start, end - size + 1)])
         start = end
 
 
 @lru_cache(maxsize=None)
-def _bands(least: int) -> tuple[int, int, int]:
+def _bands(least: int, share: int) -> tuple[int, int, int]:
     """The band of set sizes that starts at or below ``least``: its number, start and end.
 
     Linked sets lie in the same band or in neighbouring ones.
     """
     number, start = 0, 1
-    while (end := max(start + 1, -(-100 * start // SHARE))) <= least:
+    while (end := max(start + 1, -(-100 * start // share))) <= least:
         number, start = number + 1, end
     return number, start, end
 
 
-def column_blocks(own: np.ndarray) -> np.ndarray:
+def column_blocks(own: np.ndarray, share: int = SHARE) -> np.ndarray:
     """A hash of what the set ``own`` has in each column block, for both bands it can link in.
 
     A set in band b can be the smaller of a linked pair (blocks for sizes of band b) or
     the larger (blocks for band b - 1). There are three more blocks than possible
     differences where sets are large, so an empty block counts only in sets with as many.
     """
-    number, start, _ = _bands(len(own))
+    number, start, _ = _bands(len(own), share)
     running = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mix(own + np.uint64(1)), dtype=np.uint64)))
     found = []
     for band, least in ((number, start), (number - 1, start - 1)):
         if least < 1:
             continue
-        largest = _bands(least)[2] - 1
-        differences = largest * (100 - SHARE) // SHARE
+        largest = _bands(least, share)[2] - 1
+        differences = largest * (100 - share) // share
         spare = 3 if differences >= 8 else 1
         blocks = differences + spare
         edges = np.searchsorted(own, np.arange(1, blocks, dtype=np.uint64) * np.uint64((2**64 - 1) // blocks))
@@ -102,7 +110,21 @@ def column_blocks(own: np.ndarray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _describe(docs: DataFrame, size: int) -> DataFrame:
+def candidates(own: np.ndarray, share: int) -> np.ndarray:
+    """The smallest hashes of ``own``, enough that linked sets have some in common.
+
+    A set of n lacks at most (100 - share) n / 100 of its n-grams in a linked one. Of two
+    linked sets, the candidates of the one whose largest candidate is smaller are, where
+    they are in the other set, candidates there too. So both share more than a // SPARE
+    of them, if a is the smaller size. Each set can leave out that many, the most common
+    ones, and the rarest shared one is still in both.
+    """
+    return own[:len(own) * (100 - share) // 100 + 1 + len(own) // SPARE]
+
+
+def _describe(docs: DataFrame, size: int, share: int) -> DataFrame:
+    columns = column_blocks if share >= BLOCK_SHARE else candidates
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -110,7 +132,7 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
                 for own in shingle_sets(part.column("text").to_pylist(), size):
                     sums = (own.sum(dtype=np.uint64), _mix(own).sum(dtype=np.uint64))
                     rows.append((len(own), *(int(s.astype(np.int64)) for s in sums),
-                                 column_blocks(own).astype(np.int64) if len(own) else np.zeros(0, np.int64)))
+                                 columns(own, share).astype(np.int64) if len(own) else np.zeros(0, np.int64)))
                 counts, a, b, parts = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(a, pa.int64()),
@@ -120,11 +142,11 @@ def _describe(docs: DataFrame, size: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _SETS)
 
 
-def linked(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+def linked(first: list[np.ndarray], second: list[np.ndarray], share: int = SHARE) -> np.ndarray:
     """Which sets of ``first`` and ``second`` are linked: a blocked product of their incidence matrices."""
     sizes = [np.array([len(s) for s in side]) for side in (first, second)]
     small, large = np.minimum.outer(*sizes), np.maximum.outer(*sizes)
-    possible = 100 * small >= SHARE * large
+    possible = 100 * small >= share * large
     if not possible.any():
         return possible
     columns, counts = np.unique(np.concatenate([*first, *second]), return_counts=True)
@@ -147,7 +169,7 @@ def linked(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
             blocks.append(block)
         overlap += blocks[0] @ blocks[1].T
     overlap = overlap.astype(np.int64)
-    return possible & (100 * overlap >= SHARE * (small + large - overlap))
+    return possible & (100 * overlap >= share * (small + large - overlap))
 
 
 def _forest(links: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[int, int]:
@@ -165,13 +187,13 @@ def _forest(links: np.ndarray, first: np.ndarray, second: np.ndarray) -> dict[in
     return {d: root(d) for d in parent}
 
 
-def _multiply(size: int):
+def _multiply(size: int, share: int):
     """Multiply two row blocks of a family; per document its links and the smallest document it leads to."""
     def multiply(rows: pd.DataFrame) -> pd.DataFrame:
         low, high = rows["low"].iat[0], rows["high"].iat[0]
         sides = [rows[rows["block"] == b] for b in (low, high)]
         sets = [list(shingle_sets(side["text"].tolist(), size)) for side in (sides if low != high else sides[:1])]
-        links = linked(sets[0], sets[-1]) if all(map(len, sides)) else np.zeros(tuple(map(len, sides)), bool)
+        links = linked(sets[0], sets[-1], share) if all(map(len, sides)) else np.zeros(tuple(map(len, sides)), bool)
         if low == high:
             np.fill_diagonal(links, False)
         ids, copies = ([side[c].to_numpy() for side in sides] for c in ("doc_id", "copies"))
@@ -183,9 +205,11 @@ def _multiply(size: int):
     return multiply
 
 
-def similarity_classes(docs: DataFrame, path: str, size: int = 3) -> DataFrame:
+def similarity_classes(docs: DataFrame, path: str, size: int = 3, share: int = SHARE) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): n_shingles, component_id and n_links.
 
+    Documents are linked when their sets of ``size``-word n-grams overlap by at least
+    ``share`` hundredths of their union; ``share`` is 50 or more.
     component_id is the smallest doc_id that links lead to, the document's own if there
     are none; n_links counts the documents linked directly. Equal sets are compared once
     for all their documents. A text without words links with nothing. Rows that share a
@@ -193,7 +217,7 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3) -> DataFrame:
     are not read. Intermediate tables are written below ``path``.
     """
     spark = docs.sparkSession
-    _describe(docs, size).write.parquet(f"{path}/sets")
+    _describe(docs, size, share).write.parquet(f"{path}/sets")
     sets = read_written(spark, f"{path}/sets", _SETS)
     key = ["n_shingles", "set_a", "set_b"]
 
@@ -204,10 +228,16 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3) -> DataFrame:
     classes = kept(sets.where("n_shingles > 0 and doc_id is not null").groupBy(key)
                    .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")), "classes")
 
-    parts = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", F.explode("parts").alias("part"))
-    shared = kept(parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"))
-                  .where("lead < last").select("part", "lead"), "shared")
-    meets = parts.join(shared, "part").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
+    parts = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", F.explode("parts").alias("part"))
+    shared = kept(parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("times"))
+                  .where("lead < last").drop("last"), "shared")
+    meets = parts.join(shared, "part")
+    if share < BLOCK_SHARE:
+        # The smallest set that can link with one of n has share * n / 100, rounded up.
+        common = F.expr(f"({share} * n_shingles + 99) div 100 div {SPARE}")
+        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("times"), "part"))
+        meets = meets.withColumn("rank", rank).where(F.col("rank") > common)
+    meets = meets.select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
     families = connected_components(meets, f"{path}/families")
 
     members = classes.join(families, classes["head"] == families["node"]).select(
@@ -223,7 +253,7 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3) -> DataFrame:
              .select("doc_id", "text", "copies", "family", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
     found = kept(pairs.groupBy("family", "low", "high").applyInPandas(
-        _multiply(size), "doc_id long, leads_to long, links long"), "links")
+        _multiply(size, share), "doc_id long, leads_to long, links long"), "links")
     joined = connected_components(found.select(F.col("leads_to").alias("a"), F.col("doc_id").alias("b")), f"{path}/joined")
 
     links = found.groupBy("doc_id").agg(F.sum("links").alias("links"))
@@ -243,6 +273,9 @@ def join_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` without those that link to one with a smaller doc_id, directly or through others."""
-    found = similarity_classes(docs, new_work_path(spark, "ngram-join"))
+    """``docs`` without near copies of one with a smaller doc_id, directly or through others.
+
+    Near copies share four fifths of their five-word n-grams.
+    """
+    found = similarity_classes(docs, new_work_path(spark, "ngram-join"), size=5, share=80)
     return docs.join(found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
