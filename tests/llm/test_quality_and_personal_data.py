@@ -98,10 +98,20 @@ def test_words_that_reveal_a_value_are_masked(make_docs, tmp_path):
     texts = [f"Please call Okonkwo on +1 279 555 0024 {w} maybe" for w in filler]
     texts += [f"Please call me on +1 279 555 01{i:02} {filler[i % 4]} maybe" for i in range(40)]
     texts += ["Okonkwo went home", None, ""]
-    found = personal_data.find_personal_data(make_docs(texts), f"{tmp_path}/p")
+    others = [f"Nothing to report {w} maybe" for w in filler] * 100
+    found = personal_data.find_personal_data(make_docs(texts + others), f"{tmp_path}/p")
     text = personal_data.masked(personal_data.F.col("text"), personal_data.F.col("spans"))
     masked = {r.doc_id: r.text for r in found.select("doc_id", text.alias("text")).collect()}
     assert masked[0] == "Please call  on [PHONE] yesterday maybe"
     assert masked[5] == "Please call me on [PHONE] again maybe"
     assert [masked[i] for i in (44, 45, 46)] == texts[44:]
     assert personal_data.find_personal_data(make_docs([]), f"{tmp_path}/none").count() == 0
+
+
+def test_common_words_beside_one_value_are_kept(make_docs, tmp_path):
+    """Made-up contacts: helpdesk stands beside one address only, but in many texts."""
+    days = ["monday", "tuesday", "friday", "sunday"]
+    texts = [f"{d} helpdesk help@mail.example.org {d}" for d in days]
+    texts += [f"ask the helpdesk on {days[i % 4]}" for i in range(300)]
+    found = personal_data.find_personal_data(make_docs(texts), f"{tmp_path}/p")
+    assert found.where("exists(spans, s -> s.kind > 3)").count() == 0

@@ -89,24 +89,34 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
                         int(w.stop + first - if(first = 0, 0, 1)) stop))""").alias("words")))
 
 
-def revealing_words(mentions: DataFrame, path: str, general: float, removed: float, support: int) -> DataFrame:
+def revealing_words(docs: DataFrame, mentions: DataFrame, path: str, general: float, removed: float,
+                    support: int) -> DataFrame:
     """Pairs of value and word near it whose share of disclosure reaches ``general``.
 
-    Counts are over distinct places in all texts, so that copies of a text count once.
-    A pair needs ``support`` places: fewer say nothing about a habit.
+    How often a word stands near a value is counted over distinct places, so that copies
+    of a text count once. A pair needs ``support`` places: fewer say nothing about a
+    habit. How common words and values are is counted over all of ``docs`` (text): a word
+    that many texts have reveals little, whatever it stands beside.
     """
+    spark = docs.sparkSession
     places = mentions.select("value", "place", F.explode("words.word").alias("word")).distinct()
-    total = mentions.select("value", "place").distinct()
-    values = total.groupBy("value").agg(F.count(F.lit(1)).alias("of_value"))
-    words = places.groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
-    pairs = places.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(f"together >= {support}")
-    count = max(1, total.count())
-    share = F.expr(f"ln(together * {count}D / (of_value * of_word)) / nullif(ln({count}D / of_value), 0)")
+    (places.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(f"together >= {support}")
+     .write.parquet(f"{path}/pairs"))
+    pairs = spark.read.parquet(f"{path}/pairs")
+    values = mentions.join(pairs.select("value").distinct(), "value", "left_semi")
+    values = (values.select("value", "place").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("places"))
+              .join(values.select("value", "id", "version").distinct().groupBy("value")
+                    .agg(F.count(F.lit(1)).alias("of_value")), "value"))
+    own = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lower))
+    words = (docs.select(F.explode(own).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
+             .groupBy("word").agg(F.count(F.lit(1)).alias("of_word")))
+    count = max(1, docs.count())
+    share = F.expr(f"ln(together / places * {count}D / of_word) / nullif(ln({count}D / of_value), 0)")
     (pairs.join(values, "value").join(words, "word").withColumn("share", share).where(F.col("share") >= general)
      .select("value", "word", F.when(F.col("share") >= removed, _KINDS.index("removed"))
              .otherwise(_KINDS.index("general")).alias("kind"))
      .write.parquet(f"{path}/revealing"))
-    return mentions.sparkSession.read.parquet(f"{path}/revealing")
+    return spark.read.parquet(f"{path}/revealing")
 
 
 def find_personal_data(docs: DataFrame, path: str, reach: int = 60, general: float = 0.7,
@@ -126,7 +136,7 @@ def find_personal_data(docs: DataFrame, path: str, reach: int = 60, general: flo
     _mentions(marked.select(F.col("doc_id").alias("id"), version.alias("version"), "text", "spans"),
               reach).write.parquet(f"{path}/mentions")
     mentions = spark.read.parquet(f"{path}/mentions")
-    revealing = revealing_words(mentions, path, general, removed, support)
+    revealing = revealing_words(docs, mentions, path, general, removed, support)
     (mentions.select("id", "version", "value", F.explode("words").alias("at"))
      .select("*", F.col("at.word").alias("word")).join(revealing, ["value", "word"])
      .groupBy("id", "version").agg(F.collect_set(F.struct("at.start", "kind", "at.stop")).cast(_SPAN).alias("more"))
