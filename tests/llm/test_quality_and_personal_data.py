@@ -115,3 +115,17 @@ def test_common_words_beside_one_value_are_kept(make_docs, tmp_path):
     texts += [f"ask the helpdesk on {days[i % 4]}" for i in range(300)]
     found = personal_data.find_personal_data(make_docs(texts), f"{tmp_path}/p")
     assert found.where("exists(spans, s -> s.kind > 3)").count() == 0
+
+
+def test_revealing_words_are_masked_in_the_whole_text_and_common_ones_kept(make_docs, tmp_path):
+    """Made-up contacts: Okonkwo is in texts with one number only, helpdesk beside one address but in many texts."""
+    far = "nothing to report here " * 10
+    days = ["monday", "tuesday", "friday", "sunday"]
+    texts = [f"{d} Okonkwo +1 279 555 0024 {d} {far}so said Okonkwo." for d in days]
+    texts += [f"{d} helpdesk help@mail.example.org {d}" for d in days]
+    texts += [f"ask the helpdesk on {days[i % 4]}, so said a report: nothing here" for i in range(300)]
+    found = personal_data.find_personal_data(make_docs(texts), f"{tmp_path}/p")
+    text = personal_data.masked(personal_data.F.col("text"), personal_data.F.col("spans"))
+    masked = {r.doc_id: r.text for r in found.select("doc_id", text.alias("text")).collect()}
+    assert masked[0] == f"monday  [PHONE] monday {far}so said ."
+    assert masked[4] == "monday helpdesk [EMAIL] monday"

@@ -79,14 +79,11 @@ def _mentions(docs: DataFrame, reach: int) -> DataFrame:
     # The window may cut a word at either end: only white space starts and ends one.
     each = computed(each, near=F.concat(F.when(F.col("first") == 0, "").otherwise("|"), near, F.when(
         F.length(near) == F.col("span.stop") - F.col("first") + reach, "|").otherwise("")))
-    return (computed(each, words=_found(F.col("near"), _WORD, 0, lambda match: F.lit(True)))
+    return (computed(each, words=F.regexp_extract_all("near", F.lit(_WORD), F.lit(0)))
             .select("id", "version", F.expr("xxhash64(span.kind, lower(substring(text, span.start + 1, "
                                             "span.stop - span.start)))").alias("value"),
                     F.xxhash64("near").alias("place"),
-                    F.expr("""transform(words, w -> struct(
-                        lower(substring(near, w.start + 1, w.stop - w.start)) word,
-                        int(w.start + first - if(first = 0, 0, 1)) start,
-                        int(w.stop + first - if(first = 0, 0, 1)) stop))""").alias("words")))
+                    F.transform("words", F.lower).alias("words")))
 
 
 def revealing_words(docs: DataFrame, mentions: DataFrame, path: str, general: float, removed: float,
@@ -99,7 +96,7 @@ def revealing_words(docs: DataFrame, mentions: DataFrame, path: str, general: fl
     that many texts have reveals little, whatever it stands beside.
     """
     spark = docs.sparkSession
-    places = mentions.select("value", "place", F.explode("words.word").alias("word")).distinct()
+    places = mentions.select("value", "place", F.explode("words").alias("word")).distinct()
     (places.groupBy("value", "word").agg(F.count(F.lit(1)).alias("together")).where(f"together >= {support}")
      .write.parquet(f"{path}/pairs"))
     pairs = spark.read.parquet(f"{path}/pairs")
@@ -124,9 +121,10 @@ def find_personal_data(docs: DataFrame, path: str, reach: int = 60, general: flo
     """``docs`` (doc_id, text and others) with the column spans: all that should be masked.
 
     A span has start and stop (in characters, stop exclusive) and the number of its
-    kind in ``LABELS``; spans are sorted by start and kind and may overlap. Words within
-    ``reach`` characters of a value that reveal it (see ``revealing_words``) are added
-    to what the patterns find. Null and empty texts have no spans; repeated rows get
+    kind in ``LABELS``; spans are sorted by start and kind and may overlap. Words that
+    reveal a value, by how often they stand within ``reach`` characters of it (see
+    ``revealing_words``), are added to what the patterns find, wherever they stand in a
+    text with that value. Null and empty texts have no spans; repeated rows get
     equal spans; a column called spans is replaced. Mentions and revealing words are
     written below ``path``.
     """
@@ -137,15 +135,18 @@ def find_personal_data(docs: DataFrame, path: str, reach: int = 60, general: flo
               reach).write.parquet(f"{path}/mentions")
     mentions = spark.read.parquet(f"{path}/mentions")
     revealing = revealing_words(docs, mentions, path, general, removed, support)
-    (mentions.select("id", "version", "value", F.explode("words").alias("at"))
-     .select("*", F.col("at.word").alias("word")).join(revealing, ["value", "word"])
-     .groupBy("id", "version").agg(F.collect_set(F.struct("at.start", "kind", "at.stop")).cast(_SPAN).alias("more"))
+    (mentions.select("id", "version", "value").join(revealing, "value")
+     .groupBy("id", "version", "word").agg(F.max("kind").alias("kind"))
+     .groupBy("id", "version").agg(F.map_from_entries(F.collect_list(F.struct("word", "kind"))).alias("kinds"))
      .write.parquet(f"{path}/more"))
-    more = spark.read.parquet(f"{path}/more").select("id", F.col("version").alias("of_version"), "more")
+    more = spark.read.parquet(f"{path}/more").select("id", F.col("version").alias("of_version"), "kinds")
+    words = _found(F.col("text"), _WORD, 0, lambda match: F.map_contains_key("kinds", F.lower(match)))
+    words = F.transform(words, lambda w: F.struct(w["start"].alias("start"), F.element_at("kinds", F.lower(F.substring(
+        "text", w["start"] + 1, w["stop"] - w["start"]))).alias("kind"), w["stop"].alias("stop")))
     inside = lambda w: F.exists("spans", lambda s: (w["start"] < s["stop"]) & (s["start"] < w["stop"]))
     return (marked.join(more, F.col("doc_id").eqNullSafe(F.col("id")) & (version == F.col("of_version")), "left")
-            .withColumn("spans", F.when(F.col("more").isNull(), F.col("spans")).otherwise(
-                F.array_sort(F.concat("spans", F.filter("more", lambda w: ~inside(w))))))
+            .withColumn("spans", F.when(F.col("kinds").isNull(), F.col("spans")).otherwise(
+                F.array_sort(F.concat("spans", F.filter(words.cast(_SPAN), lambda w: ~inside(w))))))
             .select(*(c for c in docs.columns if c != "spans"), "spans"))
 
 
