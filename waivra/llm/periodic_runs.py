@@ -29,7 +29,8 @@ class Grammar:
     """A run-length grammar of a sequence of numbers, whose last one occurs nowhere else."""
 
     def __init__(self, symbols: np.ndarray):
-        #: From the sequence upwards: symbols, for each the symbol above, for that the first one below, and whether runs were joined.
+        #: From the sequence upwards: symbols, for each the symbol above, for that the first one below (and the
+        #: end), and whether runs were joined.
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, bool]] = []
         draw, blocks = np.random.default_rng(0), True
         while len(symbols) > 1:
@@ -43,7 +44,7 @@ class Grammar:
                 above = np.cumsum(np.concatenate(([0], begins)), dtype=np.int64)
                 sizes = np.diff(first, append=len(symbols))
                 rest = sizes if blocks else np.where(sizes == 2, symbols[first + sizes - 1] + 1, 0)
-                self.levels.append((symbols, above, first, blocks))
+                self.levels.append((symbols, above, np.append(first, len(symbols)), blocks))
                 _, symbols = np.unique(symbols[first].astype(np.int64) * (int(rest.max()) + 1) + rest, return_inverse=True)
             blocks = not blocks
 
@@ -53,8 +54,7 @@ class Grammar:
         same = symbols[a] == symbols[b]
         if not blocks:
             return same.astype(np.int64)
-        ends = np.append(first[1:], len(symbols))
-        return np.where(same, np.minimum(ends[above[a]] - a, ends[above[b]] - b), 0)
+        return np.where(same, np.minimum(first[above[a] + 1] - a, first[above[b] + 1] - b), 0)
 
     def agreement(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """How many numbers from the places ``i`` on equal those from ``j`` on, each i below its j."""
@@ -110,29 +110,31 @@ def word_runs(texts: list[list[bytes]]) -> list[list[tuple[int, int, int]]]:
     ends = np.arange(len(numbers), len(numbers) + len(texts))
     joined = np.concatenate([part for own, end in zip(coded, ends) for part in (own, [end])])
     starts = np.cumsum([0, *(len(own) + 1 for own in coded)])
-    onwards = backwards = None
-    found: list[dict[tuple[int, int], int]] = [{} for _ in texts]
-    for k, own in enumerate(coded):
+    places = []
+    for own, first in zip(coded, starts):
         for place, period in _grid(len(own)):
             same = own[place] == own[place + period]
             place, period = place[same], period[same]
             # The stretch in which words recur has five of them at least, so one neighbour recurs too.
             after = own[np.minimum(place + 1, len(own) - 1 - period)] == own[np.minimum(place + 1 + period, len(own) - 1)]
             before = own[np.maximum(place - 1, 0)] == own[np.maximum(place - 1, 0) + period]
-            place, period = place[after | before], period[after | before]
-            if not len(place):
-                continue
-            if onwards is None:
-                onwards = Grammar(joined)
-                backwards = Grammar(np.concatenate((joined[-2::-1], [joined[-1]])))
-            at = place + starts[k]
-            stop = place + period + onwards.agreement(at, at + period)
-            # Place x lies at len - 2 - x of the reversed texts, before their last number.
-            reverse = len(joined) - 2 - at
-            start = place + 1 - backwards.agreement(reverse - period, reverse)
-            long = stop - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
-            for s, e, p in zip(start[long].tolist(), stop[long].tolist(), period[long].tolist()):
-                found[k][s, e] = min(p, found[k].get((s, e), p))
+            places.append(np.stack((place + first, period))[:, after | before])
+    found: list[dict[tuple[int, int], int]] = [{} for _ in texts]
+    places = np.concatenate(places, axis=1) if places else np.zeros((2, 0), np.int64)
+    if not places.size:
+        return [[] for _ in texts]
+    onwards, backwards = Grammar(joined), Grammar(np.concatenate((joined[-2::-1], [joined[-1]])))
+    for part in range(0, places.shape[1], PLACES):
+        at, period = places[:, part:part + PLACES]
+        stop = at + period + onwards.agreement(at, at + period)
+        # Place x lies at len - 2 - x of the reversed texts, before their last number.
+        reverse = len(joined) - 2 - at
+        start = at + 1 - backwards.agreement(reverse - period, reverse)
+        long = stop - start >= np.maximum(LEAST_WORDS, LEAST_PERIODS * period)
+        start, stop, period = start[long], stop[long], period[long]
+        owner = np.searchsorted(starts, start, side="right") - 1
+        for k, s, e, p in zip(owner.tolist(), (start - starts[owner]).tolist(), (stop - starts[owner]).tolist(), period.tolist()):
+            found[k][s, e] = min(p, found[k].get((s, e), p))
     return [sorted((s, e - s, p) for (s, e), p in own.items()) for own in found]
 
 
