@@ -76,6 +76,13 @@ def annuity_factor_sql(age: str, term: str, rate: str, qmap: str, strict: bool =
     return f"CASE WHEN {term} <= 0 THEN 0.0D ELSE {fold} END"
 
 
+def survival_sql(age: str, term: str, qmap: str) -> str:
+    """The chances p_0, ..., p_{n-1} to be alive at the start of each year of the term."""
+    q = lenient_q_sql(qmap, age_at_year_sql(age, "k_"))
+    return (f"CASE WHEN {term} <= 1 THEN array(1.0D) ELSE aggregate(sequence(0, {term} - 2), array(1.0D), "
+            f"(p_, k_) -> concat(p_, array(element_at(p_, -1) * (1.0D - {q})))) END")
+
+
 def visits_bad_q_sql(age: str, term: str, qmap: str) -> str:
     """True when a visited age holds a null q or a q outside [0, 1]."""
     a = age_at_year_sql(age, "k_")

@@ -36,7 +36,7 @@ MOVEMENT_COLUMNS = [
     "natural_impact_total", "total_impact", "reserve_this_month",
     "reserve_after_interest_rate", "reserve_after_fx_rate", "reserve_after_aging",
     "explained_impact", "reconciliation_diff", "run_id", "last_valuation_date",
-    "this_valuation_date", "calculation_timestamp",
+    "this_valuation_date", "last_config_path", "this_config_path", "calculation_timestamp",
 ]
 
 DEFAULT_TOLERANCE = 1.0
@@ -141,7 +141,7 @@ def movement_table(rows: DataFrame, run_info: DataFrame, keys: list[str], run_id
         "run_id": F.lit(run_id),
         "calculation_timestamp": F.lit(calculation_timestamp).cast("timestamp"),
     })
-    return stamped.select(*keys, *MOVEMENT_COLUMNS, "last_config_path", "this_config_path")
+    return stamped.select(*keys, *MOVEMENT_COLUMNS)
 
 
 def reconciliation_breaks(movement: DataFrame, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:

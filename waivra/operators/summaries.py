@@ -32,8 +32,8 @@ def summary_by(movement: DataFrame, keys: list[str], dims: list[str], distinct_p
     return movement.groupBy(*keys, *dims).agg(count.cast("long").alias("policy_count"), *_sums(measures))
 
 
-# The status summary carries eleven measures: all but explained_impact.
-STATUS_MEASURES = [m for m in MEASURES if m != "explained_impact"]
+# The status summary has no explained_impact, and the closing reserve before the change.
+STATUS_MEASURES = [*MEASURES[:8], "reserve_this_month", "total_impact", "reconciliation_diff"]
 
 
 def summary_by_status(movement: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..errors import DataQualityError
@@ -229,19 +229,31 @@ def with_qmap(rows: DataFrame, ex: Extracts, months=None) -> DataFrame:
 SAMPLE_SIZE = 20
 
 
+def problem_summary(problems: DataFrame, keys: list[str], size: int = SAMPLE_SIZE) -> DataFrame:
+    """Per value of ``keys``: the number of distinct policies, and the first ``size`` of them.
+
+    A policy counts once, however many rows or scenarios have it. Spark keeps the first
+    ``size`` of each task before the shuffle, so one very frequent problem is no burden.
+    """
+    each = problems.select(*keys, "policy_number").distinct()
+    first = Window.partitionBy(*keys).orderBy("policy_number")
+    samples = (each.where("policy_number is not null").withColumn("place", F.row_number().over(first))
+               .where(F.col("place") <= size).groupBy(*keys)
+               .agg(F.array_sort(F.collect_list("policy_number")).alias("sample")))
+    counts = each.groupBy(*keys).agg(F.count("policy_number").alias("policies"))
+    return counts.join(samples, keys, "left").withColumn("sample", F.coalesce("sample", F.array().cast("array<string>")))
+
+
 def raise_if_any(problems: DataFrame, what: str) -> None:
-    """Gate: one aggregate of problem counts; on failure a bounded key sample."""
-    counts = problems.groupBy("check").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not counts:
+    """Gate: fails if there is any problem, with the count and a sample of policies of each check.
+
+    A problem of a whole month or scenario counts as one violation without a sample.
+    """
+    if problems.isEmpty():
         return
-    counts = sorted(((r["check"], r["n"]) for r in counts), key=lambda t: t[0])
-    first = counts[0][0]
-    sample = [r["policy_number"] for r in
-              problems.filter(F.col("check") == first).select("policy_number")
-              .orderBy("policy_number").limit(SAMPLE_SIZE).collect()]
-    total = sum(n for _, n in counts)
-    detail = f"{what} rejected: " + ", ".join(f"{c}={n}" for c, n in counts)
-    raise DataQualityError(first, total, sample, detail=detail)
+    found = problem_summary(problems, ["check"]).orderBy("check").collect()
+    failed = [(r["check"], max(r["policies"], 1), r["sample"]) for r in found]
+    raise DataQualityError(*failed[0], detail=f"{what} rejected", failed=failed)
 
 
 RESERVE_AUDIT = [

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..errors import DataQualityError
 from ..operators.model_points import MODEL_POINT_COLUMNS, duplicate_lookup_keys, model_points
 from ..operators.valuation import (
-    LENIENT, RESERVE_COLUMNS, STRICT, RunStamp, Valuation, raise_if_any, reserve_table,
+    LENIENT, RESERVE_AUDIT, RESERVE_COLUMNS, STRICT, RunStamp, Valuation, raise_if_any, reserve_table,
     value_scenarios,
 )
 from ..session import materialize
@@ -60,9 +60,10 @@ def model_points_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH) -> D
 
 def reserve_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,
                 clock: datetime | None = None) -> DataFrame:
-    """Lenient reserve of month ``month``, per model point."""
+    """Lenient reserve of month ``month``, per model point, with the month's assumptions."""
     ex = read_extracts(spark, folder)
-    return value_month(ex, month, LENIENT, RunStamp.new("reserve", month, clock)).select(*RESERVE_COLUMNS)
+    return value_month(ex, month, LENIENT, RunStamp.new("reserve", month, clock)).select(
+        *RESERVE_COLUMNS, *RESERVE_AUDIT)
 
 
 def reserve_strict_job(spark: SparkSession, folder: str, month=DEFAULT_MONTH,

@@ -29,9 +29,8 @@ REPORT_TABLES = (
 def report_tables(movement: DataFrame, rows: DataFrame, scenarios: DataFrame, keys: list[str],
                   run_id: str) -> dict[str, tuple[DataFrame, list[str]]]:
     """The six report tables of every run in ``movement``, with their sort keys."""
-    mv_cols = [*MOVEMENT_COLUMNS, "last_config_path", "this_config_path"]
     return {
-        "Movement_Per_Policy": (movement.select(*keys, *mv_cols), ["Company", "Prod_Name", "policy_number"]),
+        "Movement_Per_Policy": (movement.select(*keys, *MOVEMENT_COLUMNS), ["Company", "Prod_Name", "policy_number"]),
         "Summary": (S.summary_total(movement, keys, run_id), []),
         "Summary_By_Product": (S.summary_by(movement, keys, ["Company", "Prod_Name", "Plan_Code"]),
                                ["Company", "Prod_Name", "Plan_Code"]),

@@ -7,15 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.valuation import LENIENT, RESERVE_COLUMNS, RunStamp, raise_if_any, reserve_table, value_scenarios
+from ..operators.valuation import (
+    LENIENT, RESERVE_AUDIT, RESERVE_COLUMNS, RunStamp, raise_if_any, reserve_table, value_scenarios,
+)
 from ..sources.extracts import _as_date, read_extracts
 from .monthly import MONTH_KEYS
 from .scenarios import BASE_SCENARIO, monthly_scenarios, require_configured
 
-USED_COLUMNS = ["valuation_date_used", "basis_used", "usd_to_idr_rate_used", "interest_rate_idr_used",
-                "interest_rate_usd_used"]
-
-
 def reserve_with(
     spark: SparkSession, folder: str, month: str | date, interest_rates: dict[str, float] | None = None,
     usd_to_idr_rate: float | None = None, valuation_date: str | date | None = None, basis: str | None = None,
@@ -42,7 +40,7 @@ def reserve_with(
     valuation = value_scenarios(ex, scenarios, MONTH_KEYS, LENIENT, months=months)
     raise_if_any(valuation.problems, f"valuation of {months[0]} on given assumptions")
     return reserve_table(valuation.rows, RunStamp.new("reserve", months[0]), MONTH_KEYS).select(
-        *RESERVE_COLUMNS, *USED_COLUMNS)
+        *RESERVE_COLUMNS, *RESERVE_AUDIT)
 
 
 def reserve_what_if_job(spark: SparkSession, folder: str) -> DataFrame:
