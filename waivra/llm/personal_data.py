@@ -105,8 +105,8 @@ def revealing_words(docs: DataFrame, mentions: DataFrame, path: str, general: fl
               .join(values.select("value", "id", "version").distinct().groupBy("value")
                     .agg(F.count(F.lit(1)).alias("of_value")), "value"))
     own = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lower))
-    words = (docs.select(F.explode(own).alias("word")).join(pairs.select("word").distinct(), "word", "left_semi")
-             .groupBy("word").agg(F.count(F.lit(1)).alias("of_word")))
+    words = (docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
+             .join(pairs.select("word").distinct(), "word", "left_semi"))
     count = max(1, docs.count())
     share = F.expr(f"ln(together / places * {count}D / of_word) / nullif(ln({count}D / of_value), 0)")
     (pairs.join(values, "value").join(words, "word").withColumn("share", share).where(F.col("share") >= general)
@@ -172,7 +172,7 @@ def _listed(spans: Column) -> Column:
 
 def find_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs, new_work_path(spark, "personal-data"))
     base = F.filter("spans", lambda s: s["kind"] < len(_PATTERNS))
     return found.select(
