@@ -229,8 +229,8 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3, share: int = S
                    .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")), "classes")
 
     parts = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", F.explode("parts").alias("part"))
-    shared = kept(parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.max("doc_id").alias("last"), F.count(F.lit(1)).alias("times"))
-                  .where("lead < last").drop("last"), "shared")
+    shared = kept(parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("times"))
+                  .where("times > 1"), "shared")
     meets = parts.join(shared, "part")
     if share < BLOCK_SHARE:
         # The smallest set that can link with one of n has share * n / 100, rounded up.
