@@ -38,12 +38,28 @@ def test_junk_is_far_from_its_kind(make_docs, tmp_path):
     words = ["".join(pick.choices("abcdefghij", k=pick.randrange(2, 9))) for _ in range(400)]
     good = [" ".join(pick.choices(words, k=pick.randrange(30, 300))).capitalize() + "." for _ in range(300)]
     junk = [" ".join(w + "***" for w in pick.choices(words, k=60)) for _ in range(30)]
-    rows = quality.judge(make_docs(good + junk + [None, "few words"]), f"{tmp_path}/q", least_rows=50).collect()
+    rows = quality.judge(make_docs(good + junk + [None, "few words"]), f"{tmp_path}/q", blend_rows=50).collect()
     verdicts = {r.doc_id: r.kept for r in rows}
     assert all(verdicts[i] for i in range(300)) and not any(verdicts[i] for i in range(300, 332))
     assert quality.judge(make_docs([]), f"{tmp_path}/none").count() == 0
 
 
+@pytest.mark.parametrize("rows", [1, 2, 4, 10])
+def test_small_kinds_keep_their_sound_documents(spark, tmp_path, rows):
+    """Each of a few documents in a language of their own is unusual in another way."""
+    pick = random.Random(rows)
+    words = ["".join(pick.choices("abcdefghij", k=pick.randrange(2, 9))) for _ in range(400)]
+
+    def text(i):
+        own = pick.choices(words, k=80)
+        own = [w.capitalize() if k % 4 == 0 else w for k, w in enumerate(own)] if i % 4 == 1 else [w + w[:3] for w in own] if i % 4 == 2 else own
+        return " ".join(own) + (" #1 & #2 & #3" if i % 4 == 3 else ".")
+
+    docs = [(i, text(i), "xx" if i < rows else "en", "small" if i < rows else f"s{i % 2}") for i in range(300)]
+    found = quality.judge(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string"), f"{tmp_path}/q")
+    assert [r.doc_id for r in found.where("not kept").collect()] == []
+
+
 def test_inverse_covariance(spark):
     import numpy as np
 
