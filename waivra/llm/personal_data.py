@@ -106,7 +106,8 @@ def revealing_words(docs: DataFrame, mentions: DataFrame, path: str, general: fl
                     .agg(F.count(F.lit(1)).alias("of_value")), "value"))
     own = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(_WORD), F.lit(0)), F.lower))
     words = (docs.select(F.explode(own).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("of_word"))
-             .join(pairs.select("word").distinct(), "word", "left_semi"))
+             # Spark would move a semi-join in front of the count, where it has a row per text.
+             .join(pairs.select("word").distinct(), "word"))
     count = max(1, docs.count())
     share = F.expr(f"ln(together / places * {count}D / of_word) / nullif(ln({count}D / of_value), 0)")
     (pairs.join(values, "value").join(words, "word").withColumn("share", share).where(F.col("share") >= general)
