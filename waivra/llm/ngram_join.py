@@ -9,7 +9,7 @@ Most of it is zero or too small, so it is computed in blocks that can hold links
   entirely in one column block at least. Documents that agree in none never meet.
 * For lower shares such blocks would hold so few n-grams that common phrases fill them.
   There every column is an n-gram, and a document takes part in a fixed share of its own,
-  without the most common of these: linked documents still meet in one (see ``candidates``).
+  rare ones before common ones: linked documents still meet in one (see ``candidates``).
 * Documents that agree somewhere, directly or through others, form a family. Families
   are cut into row blocks, and a task multiplies two row blocks: it adds up overlaps
   over the shared columns and keeps pairs that reach the bound their sizes set.
@@ -18,7 +18,7 @@ Most of it is zero or too small, so it is computed in blocks that can hold links
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,9 @@ SHARE = 90
 #: From this share on, column blocks hold enough n-grams to tell documents apart.
 BLOCK_SHARE = 90
 #: Of n n-grams, n // SPARE are compared beyond those that linked documents can differ in.
-SPARE = 4
+SPARE = 8
+#: Documents looked at to find widespread n-grams, and how many of these are told apart (8 bytes each).
+SAMPLE, COMMON = 5_000, 1 << 17
 ROWS, COLUMNS = 256, 4096
 _SETS = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
 
@@ -110,20 +112,46 @@ def column_blocks(own: np.ndarray, share: int = SHARE) -> np.ndarray:
     return np.concatenate(found)
 
 
-def candidates(own: np.ndarray, share: int) -> np.ndarray:
-    """The smallest hashes of ``own``, enough that linked sets have some in common.
+def candidates(own: np.ndarray, share: int, common: np.ndarray) -> np.ndarray:
+    """The first hashes of ``own``, enough that linked sets have some in common.
+
+    The order is one for all sets: by hash, with those in ``common`` (sorted) after all
+    others. Any such order is right; this one keeps widespread phrases from being compared.
 
     A set of n lacks at most (100 - share) n / 100 of its n-grams in a linked one. Of two
-    linked sets, the candidates of the one whose largest candidate is smaller are, where
+    linked sets, the candidates of the one whose last candidate comes first are, where
     they are in the other set, candidates there too. So both share more than a // SPARE
     of them, if a is the smaller size. Each set can leave out that many, the most common
     ones, and the rarest shared one is still in both.
     """
-    return own[:len(own) * (100 - share) // 100 + 1 + len(own) // SPARE]
+    widespread = np.searchsorted(common, own, "right") > np.searchsorted(common, own)
+    ordered = np.concatenate((own[~widespread], own[widespread]))
+    return ordered[:len(own) * (100 - share) // 100 + 1 + len(own) // SPARE]
+
+
+def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
+    """Sorted hashes of up to ``COMMON`` n-grams that stand in several of about ``SAMPLE`` documents.
+
+    They only set the order in which n-grams are compared, so a sample is enough.
+    """
+    def ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                own = np.concatenate(list(shingle_sets(batch.column("text").slice(at, 500).to_pylist(), size)))
+                values, counts = np.unique(own, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(values.astype(np.int64)), pa.array(counts)], ["part", "times"])
+
+    sample = docs.select("text").sample(min(1.0, SAMPLE / max(1, docs.count())), seed=1)
+    found = (sample.mapInArrow(ngrams, "part long, times long").groupBy("part").agg(F.sum("times").alias("times"))
+             .where("times > 2").orderBy(F.desc("times"), "part").limit(COMMON).select("part").toPandas())
+    return np.sort(found["part"].to_numpy(np.int64).astype(np.uint64))
 
 
 def _describe(docs: DataFrame, size: int, share: int) -> DataFrame:
-    columns = column_blocks if share >= BLOCK_SHARE else candidates
+    if share >= BLOCK_SHARE:
+        columns = column_blocks
+    else:
+        columns = partial(candidates, common=common_ngrams(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
