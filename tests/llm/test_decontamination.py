@@ -77,3 +77,12 @@ def test_rows_of_odd_tables(spark, make_docs, odd_texts, items):
         assert kept.columns == docs.columns
         assert sorted(r.doc_id for r in kept.collect()) == list(range(len(odd_texts)))
     assert find_passages(docs, benchmark.limit(0)).count() == find_passages(make_docs([]), benchmark).count() == 0
+
+
+def test_scripts_without_spaces():
+    """Made-up items: one of 15 letters is found though a letter was changed, one of six proves nothing."""
+    item = "山中有一條河流過古老的石橋下"
+    index = ItemIndex(((1, item), (2, "山中有一條河")))
+    text = f"他說：{item.replace('古', '很')}。然後走了。"
+    [[(found, start, stop, edits, words)]] = index.find([text])
+    assert (found, text[start:stop], edits, words) == (1, item.replace("古", "很"), 1, len(item))

@@ -99,3 +99,27 @@ def test_components_of_a_chain_and_a_star(spark, tmp_path):
     star = [(1, i) for i in range(2, 90)] + [(500, 500)]
     rows = connected_components(spark.createDataFrame(chain + star, "a long, b long"), f"{tmp_path}/c").collect()
     assert {r.node: r.component for r in rows} == {i: 1 for i in range(1, 90)} | {i: 100 for i in range(100, 161)}
+
+
+def test_candidates_of_linked_sets_meet():
+    """Whatever n-grams are held to be common, and though each set leaves out as many as it may."""
+    pick = np.random.default_rng(4)
+    for size in [*range(1, 60), 300, 1001]:
+        for _ in range(10):
+            first = np.unique(pick.integers(0, 2**64, size, dtype=np.uint64))
+            gone = pick.integers(0, len(first) // 5 + 1)
+            second = np.sort(pick.permutation(first)[gone:])
+            common = np.sort(pick.permutation(first)[:pick.integers(0, size + 1)])
+            shared = np.intersect1d(*(ngram_join.candidates(s, 80, common) for s in (first, second)))
+            assert len(shared) > -(-80 * len(second) // 100) // ngram_join.SPARE
+
+
+def test_rows_with_repeated_or_missing_ids(spark, make_docs):
+    """Made-up texts: each stays once, whatever ids its copies have."""
+    a, b, c = ("river stone bridge light " * 3 + w for w in ("one two three four", "five six seven", "eight nine"))
+    docs = make_docs([a, b, "", None]).unionAll(make_docs([a, c, ""])).unionAll(
+        make_docs([b, "only here " * 9]).selectExpr("cast(null as long) doc_id", "text", "lang", "source", "n_chars", "shard", "spans"))
+    kept = ngram_join.keep_one_of_each_class(spark, docs)
+    assert kept.columns == docs.columns
+    rows = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+    assert rows == sorted([(0, a), (1, b), (1, c), (2, ""), (2, ""), (3, None), (None, "only here " * 9)], key=str)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections import Counter
 
@@ -52,3 +53,25 @@ def test_false_magic_is_no_record(tmp_path):
         for cut in range(size + 1):
             found = [*warc.records_between(data, 0, cut), *warc.records_between(data, cut, size)]
             assert len(found) == 2
+
+
+def test_records_of_other_writers(spark, tmp_path):
+    """Made-up records as other tools write them: no page address, other digests, no HTTP message."""
+    def member(*head, block=b""):
+        lines = ["WARC/1.0", *head, f"Content-Length: {len(block)}"]
+        return gzip.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+    name = f"{tmp_path}/other.warc.gz"
+    with store.create(name) as out:
+        out.write(member("WARC-Type: warcinfo", "WARC-Record-ID: <urn:1>", "Content-Type: application/warc-fields",
+                         block=b"software: x\r\n\r\nformat: WARC"))
+        out.write(member("WARC-Type: response", "WARC-Record-ID: <urn:2>", "WARC-Target-URI: <http://x/>",
+                         "WARC-Payload-Digest: sha1:ABC", "Content-Type: application/http; msgtype=response",
+                         block=b"HTTP/1.1 200 OK\r\nServer: y\r\n\r\n<p>page"))
+        out.write(member("WARC-Type: revisit", "WARC-Record-ID: <urn:3>", "WARC-Refers-To: <urn:2>"))
+    with store.open_file(name) as data:
+        files = spark.createDataFrame([(name, data.size())], "path string, length long")
+    rows = {r.record_id: r for r in warc.read_archives(files).collect()}
+    assert rows["urn:1"].payload == b"software: x\r\n\r\nformat: WARC" and rows["urn:1"].target_uri is None
+    assert (rows["urn:2"].payload, rows["urn:2"].payload_digest, rows["urn:2"].target_uri) == (b"<p>page", "sha1:ABC", "http://x/")
+    assert (rows["urn:3"].payload, rows["urn:3"].payload_length, rows["urn:3"].refers_to) == (None, None, "urn:2")

@@ -30,7 +30,10 @@ EDITS = 0.2
 LEAST_WORDS = 5
 WALKS, SAMPLES = 6, 5
 PASSAGES = "doc_id long, item_id long, start long, stop long, edits long, item_words long"
-_WORD = re.compile(r"[^\W_]+")
+#: Letters of scripts without spaces between words: South-East Asian, Japanese and Chinese.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\W_{_UNSPACED}]+")
+_LETTER = re.compile(rf"[{_UNSPACED}]")
 _FOLD = 20
 
 
@@ -38,6 +41,11 @@ def _lower(text: str | None) -> str:
     return (text or "").replace("İ", "i").lower()  # the only letter that grows when lowered
 
 
+def _proves_something(words: list[str]) -> bool:
+    """Whether an item has enough words; two letters of an unspaced script count as one."""
+    return len(words) - sum(bool(_LETTER.match(w)) for w in words) / 2 >= LEAST_WORDS
+
+
 class _Walk:
     """One random walk over windows of ``size`` words, and the keys of all items' windows."""
 
@@ -102,7 +110,7 @@ class ItemIndex:
 
     def __init__(self, items: tuple[tuple[int | None, str | None], ...]):
         split = [(item, _WORD.findall(_lower(text))) for item, text in items]
-        split = [(item, words) for item, words in split if len(words) >= LEAST_WORDS]
+        split = [(item, words) for item, words in split if _proves_something(words)]
         #: Word numbers; 0 stands for all words that no item has.
         self._numbers = {w: k for k, w in enumerate(dict.fromkeys(w for _, words in split for w in words), 1)}
         self._items = [(item, np.array([self._numbers[w] for w in words], np.int32)) for item, words in split]
@@ -196,7 +204,8 @@ def find_passages(docs: DataFrame, items: DataFrame, block_bytes: int = 8 << 20)
     and punctuation aside. start and stop are its characters in the text, edits the words
     changed, added or lost. Texts without a passage, null and empty ones among them, give
     no row; repeated rows give repeated rows; items without text or of under five words
-    are in no document. Other columns are not read. Each task holds one block of items;
+    are in no document. In scripts without spaces each letter is a word, and an item
+    needs ten. Other columns are not read. Each task holds one block of items;
     benchmarks of more than ``block_bytes`` are compared with the documents block by block.
     """
     def finder(block: tuple):
@@ -220,7 +229,10 @@ def find_passages(docs: DataFrame, items: DataFrame, block_bytes: int = 8 << 20)
 
 
 def without_passages(docs: DataFrame, items: DataFrame, block_bytes: int = 8 << 20) -> DataFrame:
-    """The rows of ``docs`` in which :func:`find_passages` finds nothing, with all their columns."""
+    """The rows of ``docs`` in which :func:`find_passages` finds nothing, with all their columns.
+
+    Null and empty texts stay, and so does each of several equal rows.
+    """
     def keeper(block: tuple):
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = _index(block)

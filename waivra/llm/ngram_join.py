@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from waivra.llm.columns import put_back, set_aside
 from waivra.llm.components import connected_components
 from waivra.session import new_work_path, read_written
 
@@ -303,7 +304,18 @@ def join_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without near copies of one with a smaller doc_id, directly or through others.
 
-    Near copies share four fifths of their five-word n-grams.
+    Near copies share four fifths of their five-word n-grams. Rows that share a doc_id or
+    have none are documents of their own: of equal ones the first stays, and one without
+    a doc_id comes after all others. Texts without words are copies of nothing and stay.
     """
-    found = similarity_classes(docs, new_work_path(spark, "ngram-join"), size=5, share=80)
-    return docs.join(found.where("component_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    path, used = new_work_path(spark, "ngram-join"), ("doc_id", "text")
+    if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
+        found = similarity_classes(docs, path, size=5, share=80).where("component_id < doc_id")
+        return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    # Numbered in the order of doc_id, and written so that the numbers stay.
+    rows = set_aside(docs, *used).orderBy(F.col("doc_id").asc_nulls_last()).withColumn("row", F.monotonically_increasing_id())
+    rows.write.parquet(f"{path}/numbered")
+    rows = read_written(spark, f"{path}/numbered", rows.schema)
+    found = similarity_classes(rows.select(F.col("row").alias("doc_id"), "text"), f"{path}/classes", size=5, share=80)
+    copies = found.where("component_id < doc_id").select(F.col("doc_id").alias("row"))
+    return put_back(rows.join(copies, "row", "left_anti"), docs.columns, *used)

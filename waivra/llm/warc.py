@@ -118,15 +118,21 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def _parse(record: bytes) -> dict:
+    """One row of a record. Only HTTP messages have headers before the payload; other blocks are payload."""
     head, _, block = record.partition(b"\r\n\r\n")
-    warc = _headers(head)
-    http, _, payload = block[:int(warc["content-length"])].partition(b"\r\n\r\n")
-    revisit = warc["warc-type"] == "revisit"
+    warc, http = _headers(head), b""
+    payload = block[:int(warc.get("content-length") or len(block))]
+    if warc.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = warc.get("warc-type") == "revisit"
+    original = _headers(http).get("content-length", "")
+    address = warc.get("warc-target-uri")
     return {
-        "record_type": warc["warc-type"], "record_id": warc["warc-record-id"].strip("<>"),
-        "target_uri": warc["warc-target-uri"], "refers_to": warc.get("warc-refers-to", "").strip("<>") or None,
-        "payload_digest": warc["warc-payload-digest"].removeprefix("sha256:"),
-        "payload_length": int(_headers(http)["content-length"]) if revisit else len(payload),
+        "record_type": warc.get("warc-type"), "record_id": warc.get("warc-record-id", "").strip("<>") or None,
+        "target_uri": None if address is None else address.strip("<>"),
+        "refers_to": warc.get("warc-refers-to", "").strip("<>") or None,
+        "payload_digest": warc.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+        "payload_length": (int(original) if original.isdecimal() else None) if revisit else len(payload),
         "payload": None if revisit else payload,
     }
 
@@ -134,7 +140,10 @@ def _parse(record: bytes) -> dict:
 def read_archives(files: DataFrame, range_bytes: int = 4 << 20) -> DataFrame:
     """All records of the archives in ``files`` (path, length), read in byte ranges.
 
-    A revisit has no payload; its payload_length is that of the page it repeats.
+    A revisit has no payload; its payload_length is that of the page it repeats, null if
+    its headers don't tell. Archives of other writers may hold any type of record and
+    lack any header: its column is then null. Digests keep the name of their method
+    unless it is SHA-256.
     """
     ranges = files.where("length > 0").select(
         "path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {range_bytes}L)")).alias("start"))
