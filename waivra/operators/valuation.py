@@ -40,7 +40,7 @@ PROBLEM_SCHEMA_COLUMNS = ["scenario_name", "check", "policy_number"]
 class RunStamp:
     """Identity and clock of one run, stamped on every output row."""
 
-    run_id: str
+    run_id: str | Column
     calculation_timestamp: datetime
 
     @staticmethod
@@ -49,6 +49,13 @@ class RunStamp:
         tag = str(month).replace("-", "")[:6]
         return RunStamp(f"{process}_{tag}_{now:%Y%m%d_%H%M%S}", now)
 
+    @staticmethod
+    def of_each(process: str, month_column: str, clock: datetime | None = None) -> "RunStamp":
+        """One clock for many runs, each row named after the month in ``month_column``."""
+        now = (clock or datetime.now()).replace(microsecond=0)
+        return RunStamp(F.concat(F.lit(f"{process}_"), F.date_format(month_column, "yyyyMM"),
+                                 F.lit(f"_{now:%Y%m%d_%H%M%S}")), now)
+
 
 @dataclass
 class Valuation:

@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import summaries as S
 from ..operators.movement import DEFAULT_TOLERANCE, MOVEMENT_COLUMNS
 from ..operators.valuation import RunStamp
-from ..session import list_names, new_work_path, output_root, path_exists, rename_path
+from ..session import list_names, new_work_path, output_root, path_exists, publish_path
 from ..sources.extracts import _as_date, read_extracts
 from .bridge import DEFAULT_LAST, DEFAULT_THIS, PAIR_KEYS, Bridge
 
@@ -27,7 +27,7 @@ REPORT_TABLES = (
 
 
 def report_tables(movement: DataFrame, rows: DataFrame, scenarios: DataFrame, keys: list[str],
-                  run_id: str) -> dict[str, tuple[DataFrame, list[str]]]:
+                  run_id: str | Column) -> dict[str, tuple[DataFrame, list[str]]]:
     """The six report tables of every run in ``movement``, with their sort keys."""
     return {
         "Movement_Per_Policy": (movement.select(*keys, *MOVEMENT_COLUMNS), ["Company", "Prod_Name", "policy_number"]),
@@ -35,16 +35,18 @@ def report_tables(movement: DataFrame, rows: DataFrame, scenarios: DataFrame, ke
         "Summary_By_Product": (S.summary_by(movement, keys, ["Company", "Prod_Name", "Plan_Code"]),
                                ["Company", "Prod_Name", "Plan_Code"]),
         "Summary_By_Company": (S.summary_by(movement, keys, ["Company"]), ["Company"]),
-        "Scenario_Totals": (S.scenario_totals(rows, scenarios, keys).orderBy("scenario_order")
-                            .drop("scenario_order"), []),
+        "Scenario_Totals": (S.scenario_totals(rows, scenarios, keys), ["scenario_order"]),
         "Status_Summary": (S.summary_by_status(movement, keys), ["status"]),
     }
 
 
 def write_sorted(df: DataFrame, sort: list[str], path: str, partition_by: list[str] | None = None) -> None:
-    """Write a table sorted by its keys (a range exchange, then sorted files)."""
+    """Write a table sorted by its keys (a range exchange, then sorted files).
+
+    The bridge's step number only gives the order and is not written.
+    """
     out = df.orderBy(*(partition_by or []), *sort) if (sort or partition_by) else df
-    w = out.write.mode("errorifexists")
+    w = out.drop("scenario_order").write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -57,8 +59,7 @@ def publish_report(spark: SparkSession, tables: dict[str, tuple[DataFrame, list[
     staging = new_work_path(spark, "staging-report")
     for name, (df, sort) in tables.items():
         write_sorted(df, sort, f"{staging}/{name}")
-    if not rename_path(spark, staging, folder):
-        raise OSError(f"could not publish {staging} as {folder}")
+    publish_path(spark, staging, folder)
     return folder
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators.movement import DEFAULT_TOLERANCE
 from ..operators.valuation import RunStamp
-from ..session import list_names, new_work_path, path_exists, rename_path
+from ..session import list_names, new_work_path, path_exists, publish_path
 from ..sources.extracts import Extracts, read_extracts
 from .all_months import pair_movement
 from .bridge import PAIR_KEYS
@@ -48,8 +48,8 @@ def resume_movement_reports(spark: SparkSession, ex: Extracts, root: str, max_pa
     if not todo:
         return 0
     todo_df = spark.createDataFrame(todo, "last_month date, this_month date")
-    stamp = RunStamp.new("aom", todo[-1][1])
-    pm = pair_movement(ex, stamp, tolerance, pairs=todo_df)
+    stamp = RunStamp.of_each("aom", "this_month")
+    pm = pair_movement(ex, stamp, tolerance, pairs=todo_df, months=sorted({month for pair in todo for month in pair}))
     ok_pairs = {(r["last_month"], r["this_month"]) for r in pm.passing.collect()}
     tables = report_tables(pm.movement, pm.passing_rows(), pm.passing_scenarios(), PAIR_KEYS, stamp.run_id)
     staging = new_work_path(spark, "staging-reports")
@@ -66,9 +66,9 @@ def resume_movement_reports(spark: SparkSession, ex: Extracts, root: str, max_pa
             for table in REPORT_TABLES:
                 part = f"{staging}/{table}/last_month={last:%Y-%m-%d}/this_month={this:%Y-%m-%d}"
                 if path_exists(spark, part):
-                    rename_path(spark, part, f"{unit}/{table}")
+                    publish_path(spark, part, f"{unit}/{table}")
                 else:
-                    empty = tables[table][0].drop(*PAIR_KEYS).limit(0)
+                    empty = tables[table][0].drop(*PAIR_KEYS, "scenario_order").limit(0)
                     empty.write.parquet(f"{unit}/{table}")
             target = f"{root}/{WRITTEN}/{name}"
         else:
@@ -76,7 +76,7 @@ def resume_movement_reports(spark: SparkSession, ex: Extracts, root: str, max_pa
                 .write.parquet(f"{unit}/marker")
             target = f"{root}/{REJECTED}/{name}"
         if not path_exists(spark, target):
-            rename_path(spark, unit, target)
+            publish_path(spark, unit, target)
         published += 1
     return published
 

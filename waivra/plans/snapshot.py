@@ -14,11 +14,32 @@ from ..sources.extracts import (
 from .monthly import DEFAULT_MONTH
 
 
+# Types of the columns the valuation reads. Premiums and dates arrive as text and are parsed later.
+DECLARED_TYPES = {
+    "policy_number": "string", "extract_month": "date", "loaded_at": "timestamp",
+    "Status_Policy": "string", "Payment_Mode": "string", "Insured_Age_at_entry": "double",
+    "Sex": "string", "Currency": "string", "issue_date": "date",
+    "Waived_Start_Date": "string", "Waived_End_Date": "string",
+    "Plan_Code": "string", "Prod_Name": "string", "Company": "string",
+    "ANN_REG_PREM_CCY": "string", "Code": "string", "BASIC_PREM_EXTRACT": "double",
+    "Age": "double", "MNSQ_x": "double", "FNSQ_x": "double", "sheet_row": "bigint",
+    "valuation_month": "date", "valuation_date": "date", "basis": "string",
+    "interest_rate": "array<struct<currency:string,rate:double>>", "usd_to_idr_rate": "double",
+    "waiver_rider_plan_codes": "array<string>", "config_path": "string",
+}
+
+
+def declared(df: DataFrame) -> DataFrame:
+    """``df`` with its known columns in their declared types; a value that doesn't fit is null."""
+    types = dict(df.dtypes)
+    return df.select(*(F.col(c).try_cast(DECLARED_TYPES[c]).alias(c)
+                       if DECLARED_TYPES.get(c, types[c]) != types[c] else F.col(c) for c in df.columns))
+
+
 def _month_tables(ex: Extracts, month) -> dict[str, DataFrame]:
     m = [_as_date(month)]
-    out = {name: month_filter(ex.table(name), m) for name in ALL_TABLES if name != "assumptions"}
-    out["assumptions"] = month_filter(ex.assumptions, m, "valuation_month")
-    return out
+    return {name: declared(month_filter(ex.table(name), m, "valuation_month" if name == "assumptions" else "extract_month"))
+            for name in ALL_TABLES}
 
 
 BAD_VALUE_RULES = {

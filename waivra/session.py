@@ -111,6 +111,12 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def publish_path(spark: SparkSession, src: str, dst: str) -> None:
+    """:func:`rename_path` that fails when the file system refuses the rename."""
+    if not rename_path(spark, src, dst):
+        raise OSError(f"could not publish {src} as {dst}")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below ``path``; empty when it is absent."""
     fs, jpath = hadoop_fs(spark, path)
