@@ -147,3 +147,39 @@ def test_status_transitions_pair_every_policy_month(spark, folder):
     got = {(r["prev_month"], r["extract_month"], r["from_status"], r["to_status"]): r["policies"]
            for r in history.status_transitions_job(spark, folder).collect()}
     assert got == dict(expected)
+
+
+def _stretches(table: pd.DataFrame, tracked: list[str]) -> set:
+    """Runs of consecutive months with equal values, found policy by policy."""
+    months = sorted(table["extract_month"].unique())
+    distinct = table.drop_duplicates()
+    keys = ["policy_number", "extract_month"]
+    latest = distinct[distinct["loaded_at"] == distinct.groupby(keys)["loaded_at"].transform("max")]
+    latest = latest.drop_duplicates(keys, keep=False)
+    by_policy = defaultdict(dict)
+    for pol, month, *values in latest[[*keys, *tracked]].itertuples(index=False):
+        by_policy[pol][month] = tuple(None if pd.isna(v) else v for v in values)
+    found = set()
+    for pol, rows in by_policy.items():
+        start = None
+        for i, month in enumerate(months):
+            if month not in rows:
+                continue
+            if i == 0 or rows.get(months[i - 1]) != rows[month]:
+                start = month
+            if i + 1 == len(months) or rows.get(months[i + 1]) != rows[month]:
+                found.add((pol, start, month, *rows[month], i + 1 == len(months)))
+    return found
+
+
+@pytest.mark.parametrize("name, tracked", [("product_mapping", history.MAPPING_TRACKED), ("policies", history.MASTER_TRACKED)])
+def test_stored_history_takes_in_new_months(spark, folder, name, tracked):
+    expected = _stretches(_table(folder, name), tracked)
+    table = spark.read.parquet(f"{folder}/{name}.parquet")
+    path = _work("history") + "/stored"
+    early = history.update_history(table.where("extract_month <= date'2024-10-31'"), tracked, path)
+    assert early.where("is_current and valid_to < date'2024-10-31'").isEmpty()
+    for _ in range(2):  # the second run finds nothing to merge
+        assert {tuple(r) for r in history.update_history(table, tracked, path).collect()} == expected
+    job = {"product_mapping": history.product_mapping_history_job, "policies": history.policy_history_scd_job}[name]
+    assert {tuple(r) for r in job(spark, folder).collect()} == expected

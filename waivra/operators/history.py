@@ -43,36 +43,19 @@ def stretches(rows: DataFrame, months: DataFrame, key: str, tracked: list[str],
              (F.col("valid_to") == F.col("latest_month")).alias("is_current"))
 
 
-def merge_month_into_history(history: DataFrame, month_rows: DataFrame, month, prev_month,
-                             key: str, tracked: list[str]) -> DataFrame:
-    """Merge one new month into a history of stretches (slowly changing, type 2).
+def merged_month(history: DataFrame, month_rows: DataFrame, month, prev_month, key: str,
+                 tracked: list[str]) -> DataFrame:
+    """The stretches of ``history`` that one new month extends, and those it opens.
 
-    A stretch that was current in ``prev_month`` and whose values are
-    unchanged in ``month`` is extended; every other month row opens a new
-    stretch; stretches not extended lose their current flag. The history is
-    joined to the month's rows on the policy key only for its current rows.
+    ``month_rows`` has one row per key. A stretch that reaches ``prev_month`` and has the
+    same values goes on; every other row opens one. Stretches that end need no change.
     """
-    m = F.lit(month).cast("date")
-    open_ = history.filter(F.col("is_current") & (F.col("valid_to") == F.lit(prev_month).cast("date"))) \
-        if prev_month is not None else history.limit(0)
-    closed = history.join(open_.select(key, "valid_from"), [key, "valid_from"], "left_anti")
-    new = month_rows.select(key, *tracked)
-    same = F.lit(True)
-    for c in tracked:
-        same = same & F.col(f"h.{c}").eqNullSafe(F.col(f"n.{c}"))
-    j = open_.alias("h").join(new.withColumn("n_present", F.lit(True)).alias("n"), key, "full")
-    both = F.col("h.valid_from").isNotNull() & F.col("n_present").isNotNull()
-    extended = j.filter(both & same).select(
-        key, F.col("h.valid_from").alias("valid_from"), m.alias("valid_to"),
-        *[F.col(f"h.{c}").alias(c) for c in tracked], F.lit(True).alias("is_current"))
-    ended = j.filter(F.col("h.valid_from").isNotNull() & ~(both & same)).select(
-        key, F.col("h.valid_from").alias("valid_from"), F.col("h.valid_to").alias("valid_to"),
-        *[F.col(f"h.{c}").alias(c) for c in tracked], F.lit(False).alias("is_current"))
-    opened = j.filter(F.col("n_present").isNotNull() & ~(both & same)).select(
-        key, m.alias("valid_from"), m.alias("valid_to"),
-        *[F.col(f"n.{c}").alias(c) for c in tracked], F.lit(True).alias("is_current"))
-    closed = closed.withColumn("is_current", F.lit(False))
-    return closed.unionByName(ended).unionByName(extended).unionByName(opened)
+    was = history.filter(F.col("valid_to") == F.lit(prev_month)).select(
+        key, "valid_from", F.struct(*tracked).alias("was"))
+    goes_on = F.col("was").eqNullSafe(F.struct(*tracked))
+    return month_rows.select(key, *tracked).join(was, key, "left").select(
+        key, F.when(goes_on, F.col("valid_from")).otherwise(F.lit(month)).alias("valid_from"),
+        F.lit(month).alias("valid_to"), *tracked)
 
 
 def episodes(flags: DataFrame, months: DataFrame, key: str = "policy_number",
