@@ -108,6 +108,13 @@ def test_patterns_find_what_the_plain_ones_do(make_docs, private_texts):
         assert row.found == ",".join(findings(private_texts[row.doc_id])), private_texts[row.doc_id]
 
 
+def test_counts_of_each_kind(spark, make_docs, private_texts, tmp_path):
+    make_docs(private_texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in personal_data.find_personal_data_job(spark, str(tmp_path)).collect():
+        kinds = Counter(found.split(":")[0] for found in findings(private_texts[row.doc_id]))
+        assert {k: row[f"n_{k}"] for k in PATTERNS} == {k: kinds[k] for k in PATTERNS}, private_texts[row.doc_id]
+
+
 def test_words_that_reveal_a_value_are_masked(make_docs, tmp_path):
     """Okonkwo stands beside one made-up number only; the other words stand everywhere."""
     filler = ["yesterday", "again", "twice", "early"]

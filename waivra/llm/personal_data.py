@@ -171,6 +171,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["stop"])), ",")
 
 
+def _number(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def find_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts by kind and all spans."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
@@ -178,8 +182,7 @@ def find_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] < len(_PATTERNS))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-          for k, kind in enumerate(_PATTERNS)),
+        *(_number(F.col("spans"), k).alias(f"n_{kind}") for k, kind in enumerate(_PATTERNS)),
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
 
 
