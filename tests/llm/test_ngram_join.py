@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from waivra.llm import ngram_join
@@ -123,3 +124,20 @@ def test_rows_with_repeated_or_missing_ids(spark, make_docs):
     assert kept.columns == docs.columns
     rows = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
     assert rows == sorted([(0, a), (1, b), (1, c), (2, ""), (2, ""), (3, None), (None, "only here " * 9)], key=str)
+
+
+def test_few_texts_take_part_in_joins(spark, make_docs, tmp_path):
+    docs = make_docs([f"text {i}" for i in range(2000)])
+    maybe, others = ngram_join._split(docs, "doc_id", spark.range(0, 50, 5), f"{tmp_path}/s")
+    maybe, others = ([r.doc_id for r in part.collect()] for part in (maybe, others))
+    assert set(range(0, 50, 5)) <= set(maybe) and len(maybe) < 300
+    assert sorted(maybe + others) == list(range(2000))
+
+
+def test_packed_numbers_are_small_and_come_back():
+    pick = np.random.default_rng(8)
+    ids = np.sort(pick.integers(-50_000, 50_000, 20_000))
+    hashes = pick.integers(0, 2**48, len(ids))
+    rows = pa.Table.from_batches([ngram_join._packed(hashes, 4, ids, hashes)])
+    assert sorted(zip(*ngram_join._unpacked(rows))) == sorted(zip(ids, hashes))
+    assert len(pa.compress(b"".join(b for c in ("c0", "c1") for b in rows.column(c).to_pylist()), "lz4", asbytes=True)) < 9 * len(ids)

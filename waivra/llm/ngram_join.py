@@ -23,7 +23,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from waivra.llm.columns import put_back, set_aside
@@ -39,7 +39,11 @@ SPARE = 8
 #: Documents looked at to find widespread n-grams, and how many of these are told apart (8 bytes each).
 SAMPLE, COMMON = 5_000, 1 << 17
 ROWS, COLUMNS = 256, 4096
-_SETS = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
+#: N-grams of all documents for each group in which they are compared, and compared ones that a task packs at once.
+GROUP, PACKED = 1 << 21, 1 << 21
+#: Bits of the largest filter that keeps texts without a counterpart out of joins (24 bytes for each 64).
+MOST_BITS = 1 << 25
+_SETS = "doc_id long, n_shingles long, set_a long, set_b long"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -148,29 +152,129 @@ def common_ngrams(docs: DataFrame, size: int) -> np.ndarray:
     return np.sort(found["part"].to_numpy(np.int64).astype(np.uint64))
 
 
-def _describe(docs: DataFrame, size: int, share: int) -> DataFrame:
-    if share >= BLOCK_SHARE:
-        columns = column_blocks
-    else:
-        columns = partial(candidates, common=common_ngrams(docs, size))
-
+def _describe(docs: DataFrame, size: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part, rows = batch.slice(at, 500), []
                 for own in shingle_sets(part.column("text").to_pylist(), size):
                     sums = (own.sum(dtype=np.uint64), _mix(own).sum(dtype=np.uint64))
-                    rows.append((len(own), *(int(s.astype(np.int64)) for s in sums),
-                                 columns(own, share).astype(np.int64) if len(own) else np.zeros(0, np.int64)))
-                counts, a, b, parts = zip(*rows)
+                    rows.append((len(own), *(int(s.astype(np.int64)) for s in sums)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(a, pa.int64()),
-                     pa.array(b, pa.int64()), pa.array(parts, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "parts"])
+                    [part.column("doc_id"), *(pa.array(column, pa.int64()) for column in zip(*rows))],
+                    ["doc_id", "n_shingles", "set_a", "set_b"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, _SETS)
 
 
+def _packed(keys: np.ndarray, groups: int, ids: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each group that ``keys`` are dealt to, with the ids and other numbers that belong to them.
+
+    The first bytes of all numbers stand together, then the second ones and so on, and of
+    sorted ids only the steps are kept: so most bytes are zero, which shuffles compress.
+    """
+    group = (_mix(keys.astype(np.uint64)) >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)
+    order = np.lexsort((ids, group))
+    found, starts = np.unique(group[order], return_index=True)
+    rows = [[], *([] for _ in columns)]
+    for own in np.split(order, starts[1:]) if len(order) else []:
+        for row, numbers in zip(rows, (np.diff(ids[own], prepend=0), *(c[own] for c in columns))):
+            row.append(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *(pa.array(r, pa.binary()) for r in rows)],
+                                      ["group", *(f"c{i}" for i in range(len(rows)))])
+
+
+def _unpacked(rows: pa.Table) -> list[np.ndarray]:
+    """Ids and other numbers of all ``rows`` that :func:`_packed` made."""
+    read = [[np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+             for x in rows.column(f"c{i}").to_pylist()] for i in range(rows.num_columns - 1)]
+    return [np.concatenate([np.cumsum(x) for x in read[0]]), *map(np.concatenate, read[1:])]
+
+
+def _edges(a: np.ndarray, b: np.ndarray) -> pa.Table:
+    pairs = np.unique(np.stack((a, b), axis=1)[a != b], axis=0)
+    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+
+def _meetings(docs: DataFrame, size: int, share: int, groups: int) -> DataFrame:
+    """Pairs (a, b) of doc_ids through which all documents that agree somewhere are connected.
+
+    N-grams (or column blocks) travel packed, many in a row, and each only once.
+    """
+    blocks = share >= BLOCK_SHARE
+    columns = column_blocks if blocks else partial(candidates, common=common_ngrams(docs, size))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, parts, spare, waiting = [], [], [], 0
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                some = batch.slice(at, 500)
+                for doc, own in zip(some.column("doc_id").to_pylist(), shingle_sets(some.column("text").to_pylist(), size)):
+                    if len(own):
+                        ids.append(doc)
+                        parts.append(columns(own, share))
+                        # The smallest set that can link with this one has share * n / 100 n-grams, rounded up.
+                        spare.append(0 if blocks else -(-share * len(own) // 100) // SPARE)
+                        waiting += len(parts[-1])
+                if waiting >= PACKED:
+                    yield packed(ids, parts, spare)
+                    ids, parts, spare, waiting = [], [], [], 0
+        if waiting:
+            yield packed(ids, parts, spare)
+
+    def packed(ids: list[int], parts: list[np.ndarray], spare: list[int]) -> pa.RecordBatch:
+        lengths, hashes = [len(p) for p in parts], np.concatenate(parts)
+        # With the group, 48 bits tell n-grams apart.
+        return _packed(hashes, groups, np.repeat(np.array(ids, np.int64), lengths),
+                       _mix(hashes) & np.uint64((1 << 48) - 1), np.repeat(np.array(spare, np.int64), lengths))
+
+    def shared(key: tuple, rows: pa.Table) -> pa.Table:
+        ids, hashes, spare = _unpacked(rows)
+        order = np.lexsort((ids, hashes))
+        ids, spare = ids[order], spare[order]
+        _, starts, times = np.unique(hashes[order], return_index=True, return_counts=True)
+        several, lead = np.repeat(times > 1, times), np.repeat(ids[starts], times)
+        if blocks:
+            return _edges(lead[several], ids[several])
+        # The most common come first. Places in all groups are put in one order, the same for all documents.
+        place = np.empty(len(times), np.int64)
+        place[np.argsort(-times, kind="stable")] = np.arange(len(times)) * groups + key[0].as_py()
+        place = np.repeat(place, times)
+        return pa.Table.from_batches([_packed(ids[several], groups, *(c[several] for c in (ids, place, lead, spare)))])
+
+    def rarest(rows: pa.Table) -> pa.Table:
+        ids, place, lead, spare = _unpacked(rows)
+        order = np.lexsort((place, ids))
+        ids, lead, spare = ids[order], lead[order], spare[order]
+        _, starts, counts = np.unique(ids, return_index=True, return_counts=True)
+        kept = np.arange(len(ids)) - np.repeat(starts, counts) >= spare
+        return _edges(lead[kept], ids[kept])
+
+    dealt = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        deal, "group long, c0 binary, c1 binary, c2 binary").groupBy("group")
+    if blocks:
+        return dealt.applyInArrow(shared, "a long, b long")
+    return (dealt.applyInArrow(shared, "group long, c0 binary, c1 binary, c2 binary, c3 binary")
+            .groupBy("group").applyInArrow(rarest, "a long, b long"))
+
+
+def _split(rows: DataFrame, column: str, ids: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``column`` may be in ``ids`` (one column), and those where it surely isn't.
+
+    Joins that need few of many texts then shuffle little more than those. A filter of
+    bounded size, written to ``path``, tells them apart: one bit for each hash of an id.
+    """
+    bits = min(MOST_BITS, 1 << max(10, (16 * ids.count()).bit_length()))
+    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("long")), F.lit(bits))
+    (ids.select(place(ids.columns[0]).alias("place")).groupBy(F.expr("place div 64").alias("word"))
+     .agg(F.expr("bit_or(shiftleft(1L, int(place % 64)))").alias("mask")).write.parquet(path))
+    words = F.broadcast(rows.sparkSession.read.parquet(path))
+    own = rows.select(F.struct(*rows.columns).alias("row"), place(column).alias("place"))
+    marked = own.join(words, F.expr("place div 64") == F.col("word"), "left")
+    hit = F.coalesce(F.expr("shiftright(mask, int(place % 64)) & 1") == 1, F.lit(False))
+    return marked.where(hit).select("row.*"), marked.where(~hit).select("row.*")
+
+
 def linked(first: list[np.ndarray], second: list[np.ndarray], share: int = SHARE) -> np.ndarray:
     """Which sets of ``first`` and ``second`` are linked: a blocked product of their incidence matrices."""
     sizes = [np.array([len(s) for s in side]) for side in (first, second)]
@@ -246,7 +350,7 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3, share: int = S
     are not read. Intermediate tables are written below ``path``.
     """
     spark = docs.sparkSession
-    _describe(docs, size, share).write.parquet(f"{path}/sets")
+    _describe(docs, size).write.parquet(f"{path}/sets")
     sets = read_written(spark, f"{path}/sets", _SETS)
     key = ["n_shingles", "set_a", "set_b"]
 
@@ -257,17 +361,8 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3, share: int = S
     classes = kept(sets.where("n_shingles > 0 and doc_id is not null").groupBy(key)
                    .agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("copies")), "classes")
 
-    parts = sets.where("n_shingles > 0 and doc_id is not null").select("doc_id", "n_shingles", F.explode("parts").alias("part"))
-    shared = kept(parts.groupBy("part").agg(F.min("doc_id").alias("lead"), F.count(F.lit(1)).alias("times"))
-                  .where("times > 1"), "shared")
-    meets = parts.join(shared, "part")
-    if share < BLOCK_SHARE:
-        # The smallest set that can link with one of n has share * n / 100, rounded up.
-        common = F.expr(f"({share} * n_shingles + 99) div 100 div {SPARE}")
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("times"), "part"))
-        meets = meets.withColumn("rank", rank).where(F.col("rank") > common)
-    meets = meets.select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
-    families = connected_components(meets, f"{path}/families")
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    families = connected_components(_meetings(docs, size, share, total // GROUP + 1), f"{path}/families")
 
     members = classes.join(families, classes["head"] == families["node"]).select(
         F.col("head").alias("doc_id"), "copies", F.col("component").alias("family"))
@@ -277,7 +372,8 @@ def similarity_classes(docs: DataFrame, path: str, size: int = 3, share: int = S
     members = kept(members.join(kept(sized, "sized"), "family").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")), "blocked")
     # A document goes to every pair of row blocks that has its own.
-    pairs = (docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id")
+    texts, _ = _split(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", members.select("doc_id"), f"{path}/compared")
+    pairs = (texts.join(members, "doc_id")
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .select("doc_id", "text", "copies", "family", "block", F.least("block", "other").alias("low"),
                      F.greatest("block", "other").alias("high")))
@@ -301,6 +397,14 @@ def join_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity_classes(spark.read.parquet(f"{folder}/documents.parquet"), new_work_path(spark, "ngram-join"))
 
 
+def _without(rows: DataFrame, column: str, found: DataFrame, path: str) -> DataFrame:
+    """``rows`` but those whose ``column`` is a doc_id in ``found`` that has a smaller one in its component."""
+    found.where("component_id < doc_id").select(F.col("doc_id").alias("copy")).write.parquet(f"{path}/copies")
+    copies = rows.sparkSession.read.parquet(f"{path}/copies")
+    maybe, others = _split(rows, column, copies, f"{path}/dropped")
+    return others.unionByName(maybe.join(copies, maybe[column] == copies["copy"], "left_anti"))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """``docs`` without near copies of one with a smaller doc_id, directly or through others.
 
@@ -310,12 +414,10 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """
     path, used = new_work_path(spark, "ngram-join"), ("doc_id", "text")
     if docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").isEmpty():
-        found = similarity_classes(docs, path, size=5, share=80).where("component_id < doc_id")
-        return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+        return _without(docs, "doc_id", similarity_classes(docs, path, size=5, share=80), path)
     # Numbered in the order of doc_id, and written so that the numbers stay.
     rows = set_aside(docs, *used).orderBy(F.col("doc_id").asc_nulls_last()).withColumn("row", F.monotonically_increasing_id())
     rows.write.parquet(f"{path}/numbered")
     rows = read_written(spark, f"{path}/numbered", rows.schema)
     found = similarity_classes(rows.select(F.col("row").alias("doc_id"), "text"), f"{path}/classes", size=5, share=80)
-    copies = found.where("component_id < doc_id").select(F.col("doc_id").alias("row"))
-    return put_back(rows.join(copies, "row", "left_anti"), docs.columns, *used)
+    return put_back(_without(rows, "row", found, path), docs.columns, *used)
