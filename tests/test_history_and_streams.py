@@ -102,6 +102,19 @@ def test_extract_quality_stream_counts_rows_and_repeats(spark, folder, name):
         assert got[m]["repeated_rows"] == repeats.get(m, 0)
 
 
+def test_repeats_count_across_batches_without_memory_for_each_row(spark, folder):
+    """One file at a time and a second start: the same counts, and no state for the rows seen."""
+    work = _work("batches")
+    whole = {tuple(r) for r in streams.extract_quality_stream(spark, folder).collect()}
+    copy = f"{work}/in"
+    for name in streams.EXTRACT_TABLES:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{copy}/{name}.parquet")
+    for _ in range(2):
+        found = streams.extract_quality_stream(spark, copy, f"{work}/out", max_files_per_trigger=1)
+        assert {tuple(r) for r in found.collect()} == whole
+    assert not os.path.exists(f"{work}/out/checkpoint/state")
+
+
 def test_extract_current_rows_accounting(spark, folder):
     p = _table(folder, "policies")
     distinct = p.drop_duplicates()
