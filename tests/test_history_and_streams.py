@@ -14,7 +14,9 @@ import pandas as pd
 import pytest
 
 from waivra.plans import history
+from waivra.sources.extracts import ALL_TABLES
 from waivra.streaming import jobs as streams
+from waivra.streaming import reserve_refresh
 
 
 @pytest.fixture(scope="module")
@@ -115,6 +117,23 @@ def test_repeats_count_across_batches_without_memory_for_each_row(spark, folder)
     assert not os.path.exists(f"{work}/out/checkpoint/state")
 
 
+def test_reserves_follow_arriving_rows(spark, sf001):
+    """In two batches, then started again: the same reserves, and nothing stored for policies never valued."""
+    def reserves(*args, **kwargs):
+        rows = reserve_refresh.reserve_stream_refresh(spark, *args, **kwargs).collect()
+        return {(r["valuation_month"], r["policy_number"]): pytest.approx(r["reserve_amount_idr"]) for r in rows}
+
+    work = _work("reserves")
+    whole = reserves(sf001, f"{work}/whole")
+    assert whole
+    assert spark.read.parquet(f"{work}/whole/table/reserves").where("_deleted").isEmpty()
+    for name in ALL_TABLES:
+        rows = spark.read.parquet(f"{sf001}/{name}.parquet")
+        rows.repartition(2).write.parquet(f"{work}/in/{name}.parquet")
+    for _ in range(2):
+        assert reserves(f"{work}/in", f"{work}/parts", max_files_per_trigger=1) == whole
+
+
 def test_extract_current_rows_accounting(spark, folder):
     p = _table(folder, "policies")
     distinct = p.drop_duplicates()

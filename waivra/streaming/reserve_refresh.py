@@ -1,8 +1,8 @@
 """Reserves kept current while extract rows keep arriving.
 
-All five extracts stream into one landing table, each row kept as JSON with
-its identity (source file and row position), so a replayed micro-batch
-lands the same identities again and is counted once. Every micro-batch then
+All five extracts stream into one landing table, a folder for each micro-batch,
+in which every row keeps its typed columns below its table's name. A replayed
+micro-batch finds its folder there and is counted once. Every micro-batch then
 revalues the policy-months it touched: the month checks are recomputed over
 the month's landed rows, and the touched policies' reserves are upserted
 (or deleted when no longer valued). The current table joins each policy's
@@ -17,40 +17,27 @@ from pyspark.sql import functions as F
 
 from ..operators.valuation import LENIENT
 from ..plans.all_months import month_outcomes
+from ..session import list_names, read_written
 from ..sources.extracts import EXTRACT_TABLES, POLICY_MONTH, Extracts, read_extracts
-from ..sources.versioned import append_versioned, current_view, read_log
-from .common import batch_version, run_to_completion, table_stream, work_paths
+from ..sources.versioned import VERSION, append_versioned, current_view, read_log
+from .common import batch_version, land_once, run_to_completion, table_stream, work_paths
 
-IDENTITY = ["source_file", "row_index"]
 RESERVE_KEYS = ["valuation_month", "policy_number"]
 
 
-def _landing_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> tuple[DataFrame, dict]:
-    parts, schemas = [], {}
+def _landing_rows(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> DataFrame:
+    rows = None
     for name in EXTRACT_TABLES:
         s = table_stream(spark, folder, name, max_files_per_trigger)
-        schemas[name] = s.schema
-        parts.append(s.select(
-            F.lit(name).alias("table_name"), "extract_month", "policy_number",
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.row_index").alias("row_index"),
-            F.to_json(F.struct(*s.columns)).alias("payload")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
-    return rows, schemas
+        part = s.select(*POLICY_MONTH, F.struct(*s.columns).alias(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    return rows
 
 
-def landed_extracts(spark: SparkSession, landing: str, schemas: dict, static: Extracts, months) -> Extracts:
-    """Typed extracts of the given months rebuilt from the landing table."""
-    log = spark.read.parquet(landing).filter(F.col("extract_month").isin(*months))
-    rows = log.dropDuplicates(["table_name", *IDENTITY])
-    tables = {}
-    for name in EXTRACT_TABLES:
-        schema = schemas[name]
-        t = rows.filter(F.col("table_name") == name).select(F.from_json("payload", schema).alias("r"))
-        tables[name] = t.select("r.*")
-    return static.replace(**tables)
+def landed_extracts(landed: DataFrame, static: Extracts, months) -> Extracts:
+    """Extracts of the given months as far as they have landed."""
+    rows = landed.filter(F.col("extract_month").isin(*months))
+    return static.replace(**{name: rows.filter(F.col(name).isNotNull()).select(f"{name}.*") for name in EXTRACT_TABLES})
 
 
 def reserve_stream_refresh(spark: SparkSession, folder: str, work_dir: str | None = None,
@@ -58,25 +45,31 @@ def reserve_stream_refresh(spark: SparkSession, folder: str, work_dir: str | Non
     ck, base = work_paths(spark, work_dir, "reserve_stream_refresh")
     landing, reserves, outcomes = f"{base}/landing", f"{base}/reserves", f"{base}/outcomes"
     static = read_extracts(spark, folder)
-    stream, schemas = _landing_rows(spark, folder, max_files_per_trigger)
+    stream = _landing_rows(spark, folder, max_files_per_trigger)
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         version = batch_version(epoch_id)
-        batch.write.mode("append").partitionBy("extract_month").parquet(landing)
-        touched = batch.select(*POLICY_MONTH).distinct()
-        months = [r[0] for r in touched.select("extract_month").distinct().collect()]
+        name = f"batch={version}"
+        land_once(batch, f"{landing}/{name}", partition_by=["extract_month"])
+        arrived = read_written(spark, f"{landing}/{name}", batch.schema)
+        months = [r[0] for r in arrived.select("extract_month").distinct().collect()]
         if not months:
             return
-        ex = landed_extracts(spark, landing, schemas, static, months)
-        val, outcome = month_outcomes(ex, LENIENT, months)
+        batches = [f"{landing}/{other}" for other in list_names(spark, landing) if other <= name]
+        landed = spark.read.schema(batch.schema).option("basePath", landing).parquet(*batches)
+        val, outcome = month_outcomes(landed_extracts(landed, static, months), LENIENT, months)
         append_versioned(outcome.select("valuation_month", "ok"), outcomes, version)
-        keys = touched.select(F.col("extract_month").alias("valuation_month"), "policy_number")
-        valued = val.rows.join(keys, RESERVE_KEYS, "left_semi").groupBy(*RESERVE_KEYS).agg(
-            F.sum("reserve_amount_idr").alias("reserve_amount_idr"))
-        gone = keys.join(valued.select(*RESERVE_KEYS), RESERVE_KEYS, "left_anti").withColumn(
-            "reserve_amount_idr", F.lit(None).cast("double"))
+        valued = val.rows
+        log = read_log(spark, reserves) if len(batches) > 1 else None
+        if len(batches) > 1:  # in the first one, every policy-month has just arrived
+            keys = arrived.select(F.col("extract_month").alias("valuation_month"), "policy_number").distinct()
+            valued = valued.join(keys, RESERVE_KEYS, "left_semi")
+        valued = valued.groupBy(*RESERVE_KEYS).agg(F.sum("reserve_amount_idr").alias("reserve_amount_idr"))
+        if log is not None:
+            earlier = current_view(log.filter(F.col(VERSION) < version), RESERVE_KEYS)
+            gone = earlier.join(keys, RESERVE_KEYS, "left_semi").join(valued.select(*RESERVE_KEYS), RESERVE_KEYS, "left_anti")
+            append_versioned(gone, reserves, version, deleted=True)
         append_versioned(valued, reserves, version)
-        append_versioned(gone, reserves, version, deleted=True)
 
     run_to_completion(stream, refresh, ck, output_mode="append")
     return current_reserves(spark, reserves, outcomes)
