@@ -126,6 +126,13 @@ def test_rows_with_repeated_or_missing_ids(spark, make_docs):
     assert rows == sorted([(0, a), (1, b), (1, c), (2, ""), (2, ""), (3, None), (None, "only here " * 9)], key=str)
 
 
+@pytest.mark.parametrize("size, share", [(3, 90), (5, 80)])
+def test_documents_that_agree_in_many_places_are_one_pair(make_docs, size, share):
+    text = " ".join(f"w{i}" for i in range(400))
+    pairs = ngram_join._meetings(make_docs([text, text, f"{text} end", "else"]), size, share, groups=30).collect()
+    assert sorted((p.a, p.b) for p in pairs) == [(0, 1), (0, 2)]
+
+
 def test_few_texts_take_part_in_joins(spark, make_docs, tmp_path):
     docs = make_docs([f"text {i}" for i in range(2000)])
     maybe, others = ngram_join._split(docs, "doc_id", spark.range(0, 50, 5), f"{tmp_path}/s")

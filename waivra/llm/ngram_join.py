@@ -199,7 +199,8 @@ def _edges(a: np.ndarray, b: np.ndarray) -> pa.Table:
 def _meetings(docs: DataFrame, size: int, share: int, groups: int) -> DataFrame:
     """Pairs (a, b) of doc_ids through which all documents that agree somewhere are connected.
 
-    N-grams (or column blocks) travel packed, many in a row, and each only once.
+    N-grams (or column blocks) travel packed, many in a row, and each only once. What they
+    lead to is then gathered by document: a pair that agrees in many of them is one row.
     """
     blocks = share >= BLOCK_SHARE
     columns = column_blocks if blocks else partial(candidates, common=common_ngrams(docs, size))
@@ -234,8 +235,6 @@ def _meetings(docs: DataFrame, size: int, share: int, groups: int) -> DataFrame:
         ids, spare = ids[order], spare[order]
         _, starts, times = np.unique(hashes[order], return_index=True, return_counts=True)
         several, lead = np.repeat(times > 1, times), np.repeat(ids[starts], times)
-        if blocks:
-            return _edges(lead[several], ids[several])
         # The most common come first. Places in all groups are put in one order, the same for all documents.
         place = np.empty(len(times), np.int64)
         place[np.argsort(-times, kind="stable")] = np.arange(len(times)) * groups + key[0].as_py()
@@ -250,11 +249,9 @@ def _meetings(docs: DataFrame, size: int, share: int, groups: int) -> DataFrame:
         kept = np.arange(len(ids)) - np.repeat(starts, counts) >= spare
         return _edges(lead[kept], ids[kept])
 
-    dealt = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        deal, "group long, c0 binary, c1 binary, c2 binary").groupBy("group")
-    if blocks:
-        return dealt.applyInArrow(shared, "a long, b long")
-    return (dealt.applyInArrow(shared, "group long, c0 binary, c1 binary, c2 binary, c3 binary")
+    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(deal, "group long, c0 binary, c1 binary, c2 binary")
+            .groupBy("group").applyInArrow(shared, "group long, c0 binary, c1 binary, c2 binary, c3 binary")
             .groupBy("group").applyInArrow(rarest, "a long, b long"))
 
 
