@@ -6,13 +6,14 @@ import itertools
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from waivra.llm import packing, simple8b
 from waivra.llm.token_counts import WORD_START, TrieCounter, count_tokens
 from waivra.llm.token_files import read_token_files, write_token_files
-from waivra.llm.tokenization import WordEncoder
+from waivra.llm.tokenization import WordEncoder, portions
 
 
 def expected_ids(path, texts, end_id):
@@ -33,6 +34,28 @@ def test_words_give_the_ids_of_whole_texts(tokenizers, odd_texts, name):
     assert [[*ids, 0] for ids in found] == expected_ids(f"{tokenizers}/{name}", texts, 0)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_a_word_is_not_encoded_again_with_other_punctuation(tokenizers, monkeypatch, name):
+    """Made-up words with every kind of ending, and control characters between them."""
+    ends = ["", ",", ".", "...", "***", "!?", "'", "'s", "_", "</w>", "\x1f", "\x85", "\xa0", "ª", "é", "\u0301", "7", ".b"]
+    texts = [f"{a}{w}{e} {w}{e}\n{w}{e}" for w in ("Würde", "reallyoddword", "I") for e in ends for a in ("", " ", "(", "\n")]
+    words = WordEncoder(f"{tokenizers}/{name}")
+    found = [np.frombuffer(i, words.dtype).tolist() for i in words.encode(pa.array(["", *texts]).slice(1))]
+    assert [[*ids, 0] for ids in found] == expected_ids(f"{tokenizers}/{name}", texts, 0)
+    encoded = []
+    monkeypatch.setattr(words, "_encode", lambda some: encoded.extend(some) or [b""] * len(some))
+    words.encode(["a reallyoddword; anotherword: anotherword?! reallyoddword!!"])
+    assert encoded == ["a"]
+
+
+def test_portions_hold_every_row_once(monkeypatch):
+    monkeypatch.setattr("waivra.llm.tokenization.PORTION", 10)
+    texts = [None, "", "abc", "x" * 35, "de", None, "fghijklm", "n"]
+    parts = [p.column("text").to_pylist() for p in portions(pa.RecordBatch.from_pydict({"text": texts}))]
+    assert sum(parts, []) == texts and len(parts) > 2
+    assert not list(portions(pa.RecordBatch.from_pydict({"text": pa.array([], pa.string())})))
+
+
 @pytest.mark.parametrize("values", [
     np.zeros(0, np.uint16), np.zeros(3000, np.uint32), np.array([2**64 - 1, 0, 2**60, 2**60 - 1], np.uint64),
     np.random.default_rng(1).integers(0, 2**64, 3000, dtype=np.uint64),

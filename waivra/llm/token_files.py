@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waivra.llm import simple8b, store
-from waivra.llm.tokenization import encoder
+from waivra.llm.tokenization import encoder, portions
 from waivra.session import new_work_path, read_written
 
 MAGIC = int.from_bytes(b"IDS-S8B1", "little")
@@ -118,10 +118,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         end = np.array([end_id], words.dtype).tobytes()
         for batch in batches:
             out = out or IdFileWriter(f"{path}/ids/{uuid.uuid4().hex}.ids")
-            doc_ids = batch.column("doc_id").to_pylist()
-            for start in range(0, len(doc_ids), 500):
-                texts = batch.column("text").slice(start, 500).to_pylist()
-                for doc_id, ids in zip(doc_ids[start:start + 500], words.encode(texts)):
+            for part in portions(batch):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), words.encode(part.column("text"))):
                     out.add(doc_id, np.frombuffer(ids + end, words.dtype))
         if out:
             documents = out.close()
