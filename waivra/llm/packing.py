@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from waivra.llm.tokenization import encoder
+from waivra.llm.tokenization import encoder, portions
 from waivra.session import new_work_path, read_written
 
 DIMENSIONS, BITS = 4, 12
@@ -78,9 +78,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         words, row = encoder(tokenizer_path), TaskContext.get().partitionId() << 33
         end = np.array([end_id], words.dtype).tobytes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                packed = [ids + end for ids in words.encode(part.column("text").to_pylist())]
+            for part in portions(batch):
+                packed = [ids + end for ids in words.encode(part.column("text"))]
                 counts = np.array([len(ids) for ids in packed]) // words.dtype.itemsize
                 keys = hilbert_key(coordinates(np.frombuffer(b"".join(packed), words.dtype), np.cumsum(counts)))
                 yield pa.RecordBatch.from_arrays(
