@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -30,3 +33,22 @@ def test_ids_and_round_trip(make_docs, odd_texts, ranks, monkeypatch, block):
 
 def test_no_rows(make_docs, ranks):
     assert byte_bpe.encode(make_docs([]), ranks).count() == 0
+
+
+def test_a_word_is_folded_over_the_tokens_in_it_only(ranks):
+    known = byte_bpe.read_ranks(ranks)
+    words = [b" the", b"x", b"-" * 5000, "日本語".encode()]
+    found = byte_bpe.tokens_within(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]), ranks)
+    assert found.to_pylist() == [sorted(i for token, i in known.items() if len(token) > 1 and token in w) for w in words]
+    assert len(found[2]) < 50
+
+
+def test_digests_of_documents(spark, make_docs, odd_texts, tokenizers, ranks, tmp_path):
+    library = tiktoken.Encoding("test", pat_str=byte_bpe.WORD_PATTERN, mergeable_ranks=byte_bpe.read_ranks(ranks), special_tokens={})
+    make_docs(odd_texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for row in byte_bpe.encode_documents_job(spark, str(tmp_path), tokenizers).collect():
+        text = odd_texts[row.doc_id] or ""
+        ids = library.encode_ordinary(text)
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == sha256(text.encode()).hexdigest()

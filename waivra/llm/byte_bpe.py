@@ -3,8 +3,9 @@
 A text is split into words by a pattern. A word starts as its bytes; of all
 neighbouring tokens the pair of the lowest rank is merged, again and again, until no
 pair has a rank. Words recur, so a block of documents is first brought into a list of
-distinct words and places in it. Only the distinct words are folded, all in Spark's
-own array functions, with the merges as a literal.
+distinct words and places in it, each word with the tokens whose bytes stand in it: no
+others can arise there. Only the distinct words are folded, over these tokens in order
+of rank, all in Spark's own functions, with the merges as a literal.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,13 +29,16 @@ from waivra.llm.columns import computed
 #: Splits a text into words, each encoded by itself; the rank files were made with it.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPLIT = regex.compile(WORD_PATTERN)
+#: White space as the pattern knows it.
+_SPACE = r"[\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: A space beside another white space or at the end, where it may not begin a word.
-_ODD_SPACE = regex.compile(r"\s | \s| \Z")
+_ODD_SPACE = rf" {_SPACE}|{_SPACE} | \z"
 #: Characters of text whose distinct words are listed together. A longer text is a block of its own.
-BLOCK = 16_000_000
-#: Merges lie in so many small maps: Spark searches a map from end to end.
-MAPS = 65_521
-_BLOCKS = "words array<array<bigint>>, docs array<struct<doc_id: bigint, places: array<int>>>"
+BLOCK = 8_000_000
+#: In a word that is being merged, a token is one character: this one and as many further as its id.
+FIRST = 0x10000
+_BLOCKS = ("words array<struct<spelled: string, tokens: array<int>>>, "
+           "docs array<struct<doc_id: bigint, places: array<int>>>")
 
 
 @lru_cache(maxsize=2)
@@ -53,69 +58,81 @@ def last_merge(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int]:
 
 
 @lru_cache(maxsize=2)
-def _merge_table(path: str) -> str:
-    """Maps from pairs of ids to twice the rank of their merge, plus one where both are the same."""
+def _merges(path: str) -> str:
+    """For every id the two characters that are merged into it, or nothing for a byte, and its own."""
     ranks = read_ranks(path)
-    maps: list[dict[int, int]] = [{} for _ in range(MAPS)]
+    merges = [("", "")] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
-        if len(token) > 1:
-            left, right = last_merge(token, ranks)
-            key = left * len(ranks) + right
-            maps[key % MAPS][key] = 2 * rank + (left == right)
-    return json.dumps(maps, separators=(",", ":"))
+        parts = last_merge(token, ranks) if len(token) > 1 else ()
+        merges[rank] = "".join(chr(FIRST + part) for part in parts), chr(FIRST + rank)
+    return json.dumps([{"parts": parts, "whole": whole} for parts, whole in merges], separators=(",", ":"))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value worked out once, also inside lambdas: a fold over nothing."""
-    return F.aggregate(F.array().cast("array<int>"), value, lambda same, _: same, use)
-
-
-def merged(tokens: Column, path: str) -> Column:
-    """The ids (long) of a word given as the ids of its bytes, by the ranks in the file ``path``.
+@lru_cache(maxsize=2)
+def _openings(path: str) -> tuple[pa.Array, np.ndarray]:
+    """What tokens begin with, from two bytes on, by length, and the id of each that is a token, or else -1.
 
-    All places of the pair with the lowest rank are merged at once, from the left. That
-    equals merging one by one, as a trained token never ranks below its own parts.
+    An opening is written as the number of the opening without its last byte, times 256,
+    plus that byte. Numbers below 256 are the single bytes; the openings follow in order.
     """
-    table = F.from_json(F.lit(_merge_table(path)), "array<map<string,int>>").cast("array<map<bigint,bigint>>")
-    size = F.lit(len(read_ranks(path))).cast("long")
-
-    def ranked(ids: Column) -> Column:
-        """``ids`` with what the table has for each token and the next; the last one has none."""
-        pairs = F.zip_with(ids, F.slice(ids, 2, F.size(ids)), lambda a, b: table[(a * size + b) % MAPS][a * size + b])
-        return F.struct(ids.alias("ids"), pairs.alias("pairs"))
-
-    def merge(ids: Column, pairs: Column, best: Column) -> Column:
-        # In "aaa" both pairs are the best one, but only the first can be merged.
-        marks = F.array_join(F.transform(pairs, lambda p: F.when(p == best, "1").otherwise("0")), "")
-        apart = F.transform(F.split(F.replace(marks, F.lit("11"), F.lit("10")), ""), lambda m: F.when(m == "1", best))
-        return _let(F.when(best % 2 == 1, apart).otherwise(pairs), lambda chosen: F.filter(
-            F.transform(ids, lambda x, i: F.when(chosen[i] == best, F.shiftright(best, 1)).otherwise(x)),
-            lambda _, i: ~F.get(chosen, i - 1).eqNullSafe(best)))
-
-    def step(now: Column, _: Column) -> Column:
-        return _let(F.array_min(now["pairs"]), lambda best: F.when(best.isNull(), now).otherwise(
-            _let(merge(now["ids"], now["pairs"], best), ranked)))
-
-    steps = F.when(F.size(tokens) > 1, F.sequence(F.lit(2), F.size(tokens))).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(steps, ranked(tokens), step, lambda end: end["ids"])
-
-
-class _Words(dict):
-    """Numbers of the distinct words in each piece of text between spaces, given as they come up."""
+    ranks = read_ranks(path)
+    openings = sorted({token[:stop] for token in ranks for stop in range(2, len(token) + 1)}, key=lambda o: (len(o), o))
+    numbers = {bytes([b]): b for b in range(256)} | {o: 256 + i for i, o in enumerate(openings)}
+    return (pa.array([numbers[o[:-1]] * 256 + o[-1] for o in openings], pa.int64()),
+            np.array([ranks.get(o, -1) for o in openings], np.int64))
 
-    def __init__(self):
-        self.numbers: dict[str, int] = {}
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        words = _SPLIT.findall(piece)
-        self[piece] = found = tuple([self.numbers.setdefault(w, len(self.numbers)) for w in words])
-        return found
+def tokens_within(data: np.ndarray, bounds: np.ndarray, path: str) -> pa.ListArray:
+    """Ids of all tokens of two bytes and more that stand anywhere in each word, the lowest first.
 
-    def places(self, text: str) -> list[int]:
-        # A single space between other characters always begins a word.
-        first, *rest = [text] if _ODD_SPACE.search(text) else text.split(" ")
-        pieces = [first, *(f" {piece}" for piece in rest)]
-        return list(chain.from_iterable(map(self.__getitem__, pieces)))
+    ``data`` has the bytes of all words and ``bounds`` where each begins, and the end.
+    """
+    openings, ids = _openings(path)
+    word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    last, number, found = np.arange(len(data)), data.astype(np.int64), [np.zeros(0, np.int64)]
+    while len(last):
+        longer = last + 1 < bounds[word[last] + 1]
+        last, number = last[longer] + 1, number[longer]
+        place = pc.fill_null(pc.index_in(pa.array(number * 256 + data[last]), openings), -1).to_numpy()
+        last, place = last[place >= 0], place[place >= 0]
+        number, token = place.astype(np.int64) + 256, ids[place]
+        found.append((word[last] << 32 | token)[token >= 0])
+    pairs = np.sort(np.concatenate(found))
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return _lists(pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(bounds))))
+
+
+def _lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values).cast(pa.int32()))
+
+
+def merged(word: Column, path: str) -> Column:
+    """The ids of a word (spelled, tokens), by the ranks in the file ``path``.
+
+    Each token in turn is put in all places of its two parts, from the left. That equals
+    merging the lowest pair again and again, as a trained token never ranks below its own
+    parts: once its turn is over, no new place for it comes up.
+    """
+    merges = F.from_json(F.lit(_merges(path)), "array<struct<parts: string, whole: string>>")
+    return F.aggregate(
+        F.transform(word["tokens"], lambda t: merges[t]), word["spelled"],
+        lambda now, merge: F.replace(now, merge["parts"], merge["whole"]),
+        lambda end: F.transform(F.split(end, ""), lambda token: F.ascii(token) - FIRST))
+
+
+def _list_places(texts: pa.Array) -> tuple[pa.StringArray, pa.ListArray]:
+    """The distinct words of all ``texts``, and for each text the places of its words among them."""
+    # A single space between other characters always begins a word.
+    odd = pc.match_substring_regex(texts, _ODD_SPACE)
+    split = pc.split_pattern(pc.if_else(odd, "", texts), " ")
+    bounds, pieces = split.offsets.to_numpy(), split.flatten().dictionary_encode()
+    firsts = pc.if_else(odd, texts, pc.list_element(split, 0)).to_pylist()
+    at = pieces.indices.to_numpy().copy()
+    at[bounds[:-1]] = np.arange(len(firsts)) + len(pieces.dictionary)
+    words = [_SPLIT.findall(piece) for piece in chain((f" {p}" for p in pieces.dictionary.to_numpy(zero_copy_only=False)), firsts)]
+    distinct = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
+    places = _lists(distinct.indices, np.cumsum([0, *map(len, words)])).take(pa.array(at))
+    return distinct.dictionary, _lists(places.flatten(), places.offsets.to_numpy()[bounds])
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[str]]]:
@@ -134,21 +151,20 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[s
 
 
 def _list_words(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def lists(values: np.ndarray, sizes: list[int]) -> pa.ListArray:
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(values))
-
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = read_ranks(path)
-        of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
+        # Each of these characters has four bytes in UTF-8.
+        of_byte = np.frombuffer("".join(chr(FIRST + ranks[bytes([b])]) for b in range(256)).encode(), np.uint32)
         for ids, texts in _in_blocks(batches):
-            words = _Words()
-            places = [np.array(words.places(t), np.int32) for t in texts]
-            encoded = [w.encode() for w in words.numbers]
-            spelled = lists(of_byte[np.frombuffer(b"".join(encoded), np.uint8)], list(map(len, encoded)))
-            docs = pa.StructArray.from_arrays(
-                [pa.array(ids, pa.int64()), lists(np.concatenate(places), list(map(len, places)))], ["doc_id", "places"])
+            words, places = _list_places(pa.array(texts, pa.string()))
+            bounds = np.cumsum(np.append(0, pc.binary_length(words)))
+            data = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
+            spelled = pa.StringArray.from_buffers(
+                len(words), pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(of_byte[data]))
+            words = pa.StructArray.from_arrays([spelled, tokens_within(data, bounds, path)], ["spelled", "tokens"])
+            docs = pa.StructArray.from_arrays([pa.array(ids, pa.int64()), places], ["doc_id", "places"])
             yield pa.RecordBatch.from_arrays(
-                [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (spelled, docs)], ["words", "docs"])
+                [pa.ListArray.from_arrays(pa.array([0, len(a)], pa.int32()), a) for a in (words, docs)], ["words", "docs"])
     return listed
 
 
@@ -160,7 +176,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     repeated rows; a null doc_id stays null; other columns are not read.
     """
     blocks = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_list_words(path), _BLOCKS)
-    blocks = computed(blocks, words=F.transform("words", lambda w: merged(w, path).cast("array<int>")))
+    blocks = computed(blocks, words=F.transform("words", lambda w: merged(w, path)))
     return blocks.select(F.inline(F.transform("docs", lambda d: F.struct(
         d["doc_id"].alias("doc_id"), F.flatten(F.transform(d["places"], lambda p: F.col("words")[p])).alias("ids")))))
 
@@ -177,5 +193,5 @@ def encode_documents_job(spark: SparkSession, folder: str, tokenizers: str | Non
     path = f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken"
     return encode(spark.read.parquet(f"{folder}/documents.parquet"), path).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"))
