@@ -129,7 +129,8 @@ def _list_places(texts: pa.Array) -> tuple[pa.StringArray, pa.ListArray]:
     firsts = pc.if_else(odd, texts, pc.list_element(split, 0)).to_pylist()
     at = pieces.indices.to_numpy().copy()
     at[bounds[:-1]] = np.arange(len(firsts)) + len(pieces.dictionary)
-    words = [_SPLIT.findall(piece) for piece in chain((f" {p}" for p in pieces.dictionary.to_numpy(zero_copy_only=False)), firsts)]
+    later = (f" {piece}" for piece in pieces.dictionary.to_numpy(zero_copy_only=False))
+    words = [_SPLIT.findall(piece) for piece in chain(later, firsts)]
     distinct = pa.array(chain.from_iterable(words), pa.string()).dictionary_encode()
     places = _lists(distinct.indices, np.cumsum([0, *map(len, words)])).take(pa.array(at))
     return distinct.dictionary, _lists(places.flatten(), places.offsets.to_numpy()[bounds])
